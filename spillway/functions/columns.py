@@ -126,8 +126,8 @@ def confidence_level(c: ColumnOrName, low: int = 40, high: int = 100,
 
 
 def fold_text(c: ColumnOrName) -> Column:
-    """Trim surrounding white space and lower-case, so spelling variants compare equal."""
-    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    """Trim surrounding (Unicode) white space and lower-case, so spelling variants match."""
+    return F.lower(F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", ""))
 
 
 def utc_date(c: ColumnOrName) -> Column:

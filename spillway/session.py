@@ -62,3 +62,11 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table_parquet(spark: SparkSession, tables_dir: str, name: str):
     """Read one named Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
