@@ -21,12 +21,12 @@ def first_delivery(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
     (distinct delivery files) and every ``carry`` column.  When several rows share the
     earliest delivery but differ, each carried column takes its largest value.
 
-    Plan: one hash shuffle on the detection keys; both aggregation levels reuse it.  A hot
-    pixel repeated on many days still spreads, because the day is part of the key.
+    Plan: copies are first combined per (detection, delivery) on the map side, so even a
+    detection repeated in a third of all rows reaches the second shuffle as one row per
+    delivery file; the second level then picks the earliest delivery per detection.
     """
     keys = list(keys)
-    per_delivery = (df.repartition(*keys)
-                    .groupBy(*keys, received, file)
+    per_delivery = (df.groupBy(*keys, received, file)
                     .agg(F.count(F.lit(1)).alias("_copies"),
                          *[F.max(c).alias(c) for c in carry]))
     first = F.min(F.struct(F.col(received), F.col(file), *[F.col(c) for c in carry]))

@@ -30,7 +30,8 @@ def audit_constraints(incoming: DataFrame, existing_keys: DataFrame, key: str,
     * ``duplicate_in_batch`` - the key is on several complete rows of its batch (all copies);
     * ``ok`` - the row is appended.
 
-    Plan: a left join to the distinct existing keys, then aggregates keyed by ``key``.
+    Plan: the table's keys are semi-joined with the incoming keys (never de-duplicated
+    whole), then joined and aggregated by ``key`` over the incoming rows only.
     """
     batch_col = F.col(batch) if batch else F.lit(0).cast("bigint")
     required = [key, *[c for c in required if c != key]]
@@ -39,9 +40,15 @@ def audit_constraints(incoming: DataFrame, existing_keys: DataFrame, key: str,
         complete = complete & F.col(c).isNotNull()
     rows = incoming.withColumn("_batch", batch_col).withColumn("_complete", complete)
 
-    known = existing_keys.select(F.col(key).alias("_k")).distinct().withColumn("_exists", F.lit(True))
     per_batch = (rows.filter("_complete").groupBy(key, "_batch")
                  .agg(F.count(F.lit(1)).alias("_n")))
+    # Only existing keys that also arrive matter: the (large) table's keys are semi-joined
+    # with the (small) incoming keys, which AQE broadcasts when they are small enough,
+    # instead of shuffling and de-duplicating every key of the table.
+    incoming_keys = per_batch.select(F.col(key).alias("_k")).distinct()
+    known = (existing_keys.select(F.col(key).alias("_k"))
+             .join(incoming_keys, "_k", "left_semi").distinct()
+             .withColumn("_exists", F.lit(True)))
     first_ok = (per_batch.groupBy(key)
                 .agg(F.min(F.when(F.col("_n") == 1, F.col("_batch"))).alias("_first_ok")))
     keyed = (per_batch.join(first_ok, key, "left")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.functions.columns import (
@@ -65,29 +65,35 @@ def stored_meetings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_meetings(parse_timestamps(raw.select(*MEETINGS_SCHEMA.fieldNames())))
 
 
-def version_order() -> list[Column]:
-    """Newest first: updatedAt (NULL oldest), title by code point (NULL lowest), enabled
-    true before false before NULL, then the remaining fields so the choice is total."""
+def version_key() -> Column:
+    """Sort key of a version; the largest is the newest.
+
+    Fields in order: updatedAt (NULL oldest), title by code point (NULL lowest), enabled
+    true before false before NULL, then the remaining fields, so the choice is total and
+    exact repeats collapse.
+    """
     enabled_rank = F.when(F.col("enabled"), 2).when(~F.col("enabled"), 1).otherwise(0)
     rest = [c for c in MEETINGS_SCHEMA.fieldNames() if c not in ("updatedAt", "title", "enabled", "id")]
-    return ([F.col("updatedAt").desc_nulls_last(), F.col("title").desc_nulls_last(),
-             enabled_rank.desc()] + [F.col(c).asc_nulls_first() for c in rest])
+    return F.struct(F.col("updatedAt").alias("_u"), F.col("title").alias("_t"),
+                    enabled_rank.alias("_e"), *[F.col(c).alias(f"_{c}") for c in rest])
 
 
-def latest_version(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+def latest_version(df: DataFrame, keep: Sequence[str] | None = None,
+                   extra: Sequence[Column] = ()) -> DataFrame:
     """One row per meeting id: its newest exported version, plus ``versions``.
 
-    ``versions`` counts distinct updatedAt values (NULL counts as one).  Plan: one hash
-    shuffle on ``id``; the ranking and the version count share it.
+    ``versions`` counts distinct updatedAt values (NULL counts as one).  ``extra`` are more
+    aggregate columns over all rows of the id.  Plan: a single aggregation by ``id`` whose
+    partial step runs before the shuffle, so an id with very many rows still shuffles only
+    one partial row per task.
     """
-    cols = list(keep) if keep is not None else list(df.columns)
-    by_id = Window.partitionBy("id")
-    ranked = df.select(
-        *cols,
-        F.row_number().over(by_id.orderBy(*version_order())).alias("_rank"),
-        F.dense_rank().over(by_id.orderBy(F.col("updatedAt").asc_nulls_first())).alias("_v"))
-    with_versions = ranked.withColumn("versions", F.max("_v").over(by_id).cast("bigint"))
-    return with_versions.filter(F.col("_rank") == 1).drop("_rank", "_v")
+    cols = [c for c in (list(keep) if keep is not None else list(df.columns)) if c != "id"]
+    best = F.max(F.struct(version_key().alias("_k"), *[F.col(c) for c in cols])).alias("_best")
+    versions = (F.count_distinct("updatedAt")
+                + F.max(F.col("updatedAt").isNull().cast("int"))).cast("bigint").alias("versions")
+    agg = df.groupBy("id").agg(best, versions, *extra)
+    extra_names = [c for c in agg.columns if c not in ("id", "_best", "versions")]
+    return agg.select("id", *[F.col(f"_best.{c}").alias(c) for c in cols], "versions", *extra_names)
 
 
 def latest_meetings(spark: SparkSession, tables_dir: str, extra: Sequence[str] = ()) -> DataFrame:

@@ -156,8 +156,8 @@ def meetings_csv_export(spark: SparkSession, tables_dir: str, target: str | None
 def meetings_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department: meetings, and those announced enabled then cancelled."""
     df = load_meetings(spark, tables_dir)
-    first_enabled = F.min(F.when(F.col("enabled"), F.col("updatedAt"))).over(Window.partitionBy("id"))
-    latest = latest_version(df.withColumn("_first_enabled", first_enabled))
+    first_enabled = F.min(F.when(F.col("enabled"), F.col("updatedAt"))).alias("_first_enabled")
+    latest = latest_version(df, extra=[first_enabled])
     cancelled = ((F.col("enabled") == F.lit(False))
                  & (F.col("_first_enabled") < F.col("updatedAt")))
     return (latest.withColumn("authorDept", department(clean_zip("authorZipCode")))
