@@ -297,11 +297,17 @@ def fire_frp_quantiles_approx(spark: SparkSession, tables_dir: str,
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
 
 
-def fire_distinct_cells_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct active tenth-degree cells, and exact rows, per feed and day."""
+def fire_distinct_cells_approx(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct active tenth-degree cells, and exact rows, per feed and day.
+
+    Cells are counted with mergeable HLL sketches (``2**lg_k`` buckets, about 0.8%
+    relative error at the default), which are exact while a group is small.
+    """
+    from spillway.plans.fire_spatial import cell_code
+
     row, col = grid_cell(10)
     rows = raw_rows(spark, tables_dir).withColumn("acq_day", acq_day()).filter(
         F.col("acq_day").isNotNull())
     return (rows.groupBy("feed", "acq_day")
-            .agg(F.approx_count_distinct(F.struct(row, col), rsd).alias("cells"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(cell_code(row, col), lg_k)).alias("cells"),
                  F.count(F.lit(1)).alias("rows")))

@@ -206,11 +206,11 @@ def meetings_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meetings_distinct_organizers_approx(spark: SparkSession, tables_dir: str,
-                                        rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct organizers and exact rows per creation week."""
+                                        lg_k: int = 14) -> DataFrame:
+    """Approximate distinct organizers (mergeable HLL sketch) and exact rows per creation week."""
     df = load_meetings(spark, tables_dir).filter(F.col("createdAt").isNotNull())
     return (df.groupBy(monday_of(utc_date("createdAt")).alias("week_start"))
-            .agg(F.approx_count_distinct("authorId", rsd).alias("organizers"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("authorId", lg_k)).alias("organizers"),
                  F.count(F.lit(1)).alias("rows")))
 
 
