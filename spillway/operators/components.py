@@ -41,15 +41,15 @@ def connected_components(edges: DataFrame, group: Sequence[str] = (), src: str =
                                [*g, "u"])
                      .groupBy(*g, "v").agg(F.min("lu").alias("ln")))
         step = (labels.join(neighbour, [*g, "v"], "left")
-                .select(*g, "v", F.least("label", F.coalesce("ln", "label")).alias("label")))
+                .select(*g, "v", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("ln", "label")).alias("label")))
         # (2) pointer jumping: a label's own label
         parent = step.select(*g, F.col("v").alias("label"), F.col("label").alias("lp"))
         jumped = (step.join(parent, [*g, "label"], "left")
-                  .select(*g, "v", F.least("label", F.coalesce("lp", "label")).alias("label"))
+                  .select(*g, "v", "old", F.least("label", F.coalesce("lp", "label")).alias("label"))
                   .checkpoint(eager=True))
-        changed = (jumped.alias("n").join(labels.alias("o"), [*g, "v"])
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
+        changed = jumped.filter(F.col("label") < F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             return labels.select(*g, F.col("v").alias("vertex"), "label")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -1,4 +1,4 @@
--- fire_confidence_by_day: reference result in DuckDB over the raw tables, registered as views.
+-- fire_confidence_by_day: the expected result stated independently in DuckDB SQL over the raw tables (one view per table).
 WITH u AS (
   SELECT 'viirs' AS feed, confidence AS confidence_level, CASE WHEN regexp_matches(acq_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( .*)?$') AND acq_time IS NOT NULL
             THEN strftime(try_strptime(substr(acq_date, 1, 10), '%Y-%m-%d')

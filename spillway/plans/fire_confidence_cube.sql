@@ -1,4 +1,4 @@
--- fire_confidence_cube: reference result in DuckDB over the raw tables, registered as views.
+-- fire_confidence_cube: the expected result stated independently in DuckDB SQL over the raw tables (one view per table).
 WITH u AS (
   SELECT 'viirs' AS feed, satellite, confidence AS confidence_level FROM viirs_feed
   UNION ALL

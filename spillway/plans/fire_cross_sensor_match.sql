@@ -1,4 +1,4 @@
--- fire_cross_sensor_match: reference result in DuckDB over the raw tables, registered as views.
+-- fire_cross_sensor_match: the expected result stated independently in DuckDB SQL over the raw tables (one view per table).
 WITH raw AS (
   SELECT 'viirs' AS feed, satellite, latitude, longitude, acq_date, acq_time, frp, confidence,
          daynight, source_file, received_at FROM viirs_feed

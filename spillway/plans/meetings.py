@@ -14,7 +14,6 @@ from spillway.functions.columns import (
     fold_text,
     lenient_int,
     monday_of,
-    rounded_percent,
     utc_date,
 )
 from spillway.functions.text import words

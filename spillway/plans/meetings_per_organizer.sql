@@ -1,4 +1,4 @@
--- meetings_per_organizer: reference result in DuckDB over the raw tables, registered as views.
+-- meetings_per_organizer: the expected result stated independently in DuckDB SQL over the raw tables (one view per table).
 WITH c AS (SELECT authorType, count(*) AS count FROM meetings GROUP BY 1)
 SELECT authorType, count,
        CAST(row_number() OVER (ORDER BY authorType ASC NULLS LAST) AS INTEGER) AS position

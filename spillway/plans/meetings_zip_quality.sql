@@ -1,4 +1,4 @@
--- meetings_zip_quality: reference result in DuckDB over the raw tables, registered as views.
+-- meetings_zip_quality: the expected result stated independently in DuckDB SQL over the raw tables (one view per table).
 WITH o AS (
   SELECT CASE WHEN authorZipCode IS NULL THEN 'missing'
               WHEN TRY_CAST(NULLIF(regexp_extract(authorZipCode, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1), '') AS INTEGER) IS NULL THEN 'unreadable'

@@ -1,4 +1,4 @@
--- modis_normalize: reference result in DuckDB over the raw tables, registered as views.
+-- modis_normalize: the expected result stated independently in DuckDB SQL over the raw tables (one view per table).
 SELECT latitude, longitude, brightness, scan, track, satellite, version, bright_t31, frp, daynight,
        source_file, received_at, CASE WHEN confidence IS NULL THEN 'high' WHEN confidence <= 40 THEN 'low' WHEN confidence < 100 THEN 'nominal' ELSE 'high' END AS confidence_level,
        CASE WHEN regexp_matches(acq_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( .*)?$') AND acq_time IS NOT NULL

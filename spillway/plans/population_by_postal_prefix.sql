@@ -1,4 +1,4 @@
--- population_by_postal_prefix: reference result in DuckDB over the raw tables, registered as views.
+-- population_by_postal_prefix: the expected result stated independently in DuckDB SQL over the raw tables (one view per table).
 WITH clean AS (
   SELECT region_code, region_name,
          TRY_CAST(NULLIF(regexp_extract(CASE WHEN dept_code IN ('2A', '2B') THEN '20' ELSE dept_code END, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1), '') AS INTEGER) AS dept_code,

@@ -1,4 +1,4 @@
--- score_distribution: reference result in DuckDB over the raw tables, registered as views.
+-- score_distribution: the expected result stated independently in DuckDB SQL over the raw tables (one view per table).
 WITH b AS (
   SELECT *, (id IS NOT NULL AND fname IS NOT NULL AND lname IS NOT NULL AND score IS NOT NULL) AS complete
   FROM score_batches),

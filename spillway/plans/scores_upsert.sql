@@ -1,4 +1,4 @@
--- scores_upsert: reference result in DuckDB over the raw tables, registered as views.
+-- scores_upsert: the expected result stated independently in DuckDB SQL over the raw tables (one view per table).
 WITH v AS (
   SELECT * FROM score_batches
   WHERE id IS NOT NULL AND fname IS NOT NULL AND lname IS NOT NULL AND score IS NOT NULL),
