@@ -311,3 +311,23 @@ def fire_distinct_cells_approx(spark: SparkSession, tables_dir: str, lg_k: int =
     return (rows.groupBy("feed", "acq_day")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(cell_code(row, col), lg_k)).alias("cells"),
                  F.count(F.lit(1)).alias("rows")))
+
+
+def fire_detection_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery file that carried each detection, in delivery order, to audit dedup.
+
+    One row per detection and delivery file: rows of the detection in that file, the
+    file's earliest ``received_at``, the delivery's rank (1 = the copy dedup keeps, ties on
+    ``received_at`` broken by file name) and hours since the first delivery.  Plan: rows are
+    first combined per (detection, file) on the map side; the window then holds one row per
+    delivery of a detection.
+    """
+    raw = raw_rows(spark, tables_dir)
+    per_file = (raw.groupBy(*DETECTION_KEY, "source_file")
+                .agg(F.count(F.lit(1)).alias("rows"), F.min("received_at").alias("received_at")))
+    by_detection = Window.partitionBy(*DETECTION_KEY)
+    first = F.min("received_at").over(by_detection)
+    rank = F.row_number().over(by_detection.orderBy("received_at", "source_file"))
+    hours = (F.unix_micros("received_at") - F.unix_micros(first)) / 3_600_000_000.0
+    return per_file.select(*DETECTION_KEY, "source_file", "received_at", "rows",
+                           rank.cast("int").alias("delivery_rank"), hours.alias("hours_after_first"))

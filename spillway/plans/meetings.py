@@ -301,3 +301,41 @@ def upsert_meetings(spark: SparkSession, stored: str, batch: DataFrame, target:
 
 def read_table_parquet_path(spark: SparkSession, path: str, format: str) -> DataFrame:
     return spark.read.format(format).load(path)
+
+
+# Fields compared between consecutive versions of a meeting.
+REVISION_FIELDS = ("authorId", "authorType", "authorZipCode", "body", "createdAt", "enabled", "endAt",
+                   "fullAddress", "lat", "link", "lng", "startAt", "title", "url")
+
+
+def meetings_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each revision of a meeting, which fields changed since the previous version.
+
+    Versions are the distinct updatedAt values of an id (NULL oldest); the row standing for
+    a version is chosen as in :func:`latest_version`.  One row per id and version after the
+    first: ``version`` (2, 3, ...), its ``updatedAt``, the previous one, and the changed
+    field names in schema order (NULL-safe comparison).  Plan: one partial/final
+    aggregation per (id, updatedAt), then a window per id over its versions only.
+    """
+    df = load_meetings(spark, tables_dir)
+    per_version = _version_rows(df)
+    w = Window.partitionBy("id").orderBy(F.col("updatedAt").asc_nulls_first())
+    prev = {c: F.lag(c).over(w) for c in REVISION_FIELDS if c != "updatedAt"}
+    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(prev[c]), F.lit(c)) for c in prev]),
+                       lambda x: x.isNotNull())
+    out = per_version.select("id", "updatedAt",
+                             F.lag("updatedAt").over(w).alias("previous_updatedAt"),
+                             F.row_number().over(w).cast("int").alias("version"),
+                             changed.alias("changed"))
+    return out.filter(F.col("version") > 1).select(
+        "id", "version", "updatedAt", "previous_updatedAt", F.array_join("changed", ",").alias("changed"))
+
+
+def _version_rows(df: DataFrame) -> DataFrame:
+    """One row per (id, updatedAt): the row the latest-version rule picks among them."""
+    from spillway.plans.meeting_feed import version_key
+
+    cols = [c for c in REVISION_FIELDS if c != "updatedAt"]
+    best = F.max(F.struct(version_key().alias("_k"), *[F.col(c) for c in cols])).alias("_best")
+    agg = df.groupBy("id", "updatedAt").agg(best)
+    return agg.select("id", "updatedAt", *[F.col(f"_best.{c}").alias(c) for c in cols])

@@ -205,3 +205,44 @@ def test_group_counts_add_up(spark, tables):
     assert sum(r.new for r in overlap) == fires.fire_detection_dedup(spark, tables).count()
     activity = meetings.meetings_organizer_activity(spark, tables).agg(F.sum("meetings")).first()[0]
     assert activity == meetings.meetings_latest_version(spark, tables).count()
+
+
+def test_lineage_agrees_with_dedup(spark, tables):
+    lineage = fires.fire_detection_lineage(spark, tables)
+    key = list(fire_feeds.DETECTION_KEY)
+    per_det = lineage.groupBy(*key).agg(
+        F.sum("rows").alias("copies"), F.count(F.lit(1)).alias("files"),
+        F.max_by("source_file", F.when(F.col("delivery_rank") == 1, 1).otherwise(0)).alias("first_file"))
+    dedup = fires.fire_detection_dedup(spark, tables).select(*key, "copies", "files", "first_file")
+    assert per_det.exceptAll(dedup).count() == 0 and dedup.exceptAll(per_det).count() == 0
+    assert lineage.filter((F.col("delivery_rank") == 1) & (F.col("hours_after_first") != 0)).count() == 0
+
+
+def test_revision_diff_matches_python(spark, small):
+    from spillway.plans.meeting_feed import load_meetings
+    from spillway.sources.files import MEETINGS_SCHEMA
+
+    got = sorted((r.id, r.version, r.updatedAt, r.previous_updatedAt, r.changed)
+                 for r in meetings.meetings_revision_diff(spark, small).collect())
+    raw = [r.asDict() for r in load_meetings(spark, small).collect()]
+    rest = [c for c in MEETINGS_SCHEMA.fieldNames() if c not in ("updatedAt", "title", "enabled", "id")]
+
+    def nulls_low(v):
+        return (v is not None, v)
+
+    def rank(r):
+        enabled = 2 if r["enabled"] is True else 1 if r["enabled"] is False else 0
+        return (nulls_low(r["title"]), enabled, *[nulls_low(r[c]) for c in rest])
+
+    by_id = {}
+    for r in raw:
+        by_id.setdefault(r["id"], {}).setdefault(r["updatedAt"], []).append(r)
+    fields = list(meetings.REVISION_FIELDS)
+    want = []
+    for mid, versions in by_id.items():
+        order = sorted(versions, key=nulls_low)
+        chosen = [max(versions[u], key=rank) for u in order]
+        for i in range(1, len(chosen)):
+            changed = [f for f in fields if chosen[i][f] != chosen[i - 1][f]]
+            want.append((mid, i + 1, order[i], order[i - 1], ",".join(changed)))
+    assert got == sorted(want)
