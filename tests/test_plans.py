@@ -246,3 +246,29 @@ def test_revision_diff_matches_python(spark, small):
             changed = [f for f in fields if chosen[i][f] != chosen[i - 1][f]]
             want.append((mid, i + 1, order[i], order[i - 1], ",".join(changed)))
     assert got == sorted(want)
+
+
+def test_cluster_tracks_match_union_find(spark, tables):
+    import datetime as dt
+
+    det = fire_spatial.clustered_detections(spark, tables).select(
+        "acq_day", "cell_row", "cell_col", "cluster_row", "cluster_col").collect()
+    cells = {}
+    for r in det:
+        cells[(r.acq_day, r.cell_row, r.cell_col)] = (r.acq_day, r.cluster_row, r.cluster_col)
+    edges = [(0, c, c) for c in set(cells.values())]
+    for (day, r, c), cl in cells.items():
+        for dr in (-1, 0, 1):
+            for dc in (-1, 0, 1):
+                other = cells.get((day + dt.timedelta(days=1), r + dr, c + dc))
+                if other is not None:
+                    edges.append((0, cl, other))
+    label = union_find(edges)
+    want = {}
+    for r in det:
+        track = label[(0, (r.acq_day, r.cluster_row, r.cluster_col))]
+        days, n = want.get(track, (set(), 0))
+        want[track] = (days | {r.acq_day}, n + 1)
+    got = {(r.start_day, r.track_row, r.track_col): (r.days, r.detections, r.end_day)
+           for r in fire_spatial.fire_cluster_tracks(spark, tables).collect()}
+    assert got == {k: (len(d), n, max(d)) for k, (d, n) in want.items()}
