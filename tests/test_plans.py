@@ -272,3 +272,10 @@ def test_cluster_tracks_match_union_find(spark, tables):
     got = {(r.start_day, r.track_row, r.track_col): (r.days, r.detections, r.end_day)
            for r in fire_spatial.fire_cluster_tracks(spark, tables).collect()}
     assert got == {k: (len(d), n, max(d)) for k, (d, n) in want.items()}
+
+
+def test_high_confidence_filter_reaches_the_viirs_scan(spark, tables):
+    rows = fire_feeds.unified(spark, tables).filter(F.col("confidence_level") == "high")
+    plan = physical_plan(rows)
+    viirs_scan = [line for line in plan.split("\n") if "viirs_feed" in line][0]
+    assert "EqualTo(confidence,high)" in viirs_scan
