@@ -32,13 +32,18 @@ def distribution(df: DataFrame, key: str | Column, by: Sequence[str] = (), scale
                  pct_name: str = "pct") -> DataFrame:
     """Count per ``key`` (within each ``by`` group) and its share of the group's rows.
 
-    The share is ``100 / total * count`` rounded half-up.  The total is a window over the
-    already grouped rows, so the table is scanned once; the window holds one row per key
-    value, which suits categorical keys.  Empty input gives no rows.
+    The share is ``100 / total * count`` rounded half-up.  Totals are summed from the
+    grouped counts (the shuffle of the counts is reused): joined back on ``by`` when given,
+    otherwise a scalar subquery evaluated once.  No step gathers all groups in one task,
+    whatever the number of key values.  Empty input gives no rows.
     """
     counts = df.groupBy(*by, key).count()
-    total = F.sum("count").over(Window.partitionBy(*by))
-    return counts.withColumn(pct_name, rounded_percent(F.col("count"), total, scale))
+    if by:
+        totals = counts.groupBy(*by).agg(F.sum("count").alias("_total"))
+        joined = counts.join(totals, list(by))
+    else:
+        joined = counts.withColumn("_total", counts.select(F.sum("count")).scalar())
+    return joined.withColumn(pct_name, rounded_percent(F.col("count"), F.col("_total"), scale)).drop("_total")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int = 25) -> DataFrame:
