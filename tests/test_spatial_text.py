@@ -89,6 +89,9 @@ def test_similar_pairs_find_every_close_pair(spark):
         # near copy: one word replaced (similarity 19/21), and a looser copy
         docs.append((f"d{i:03d}b", base[:19] + [rnd.choice(vocab)]))
         docs.append((f"d{i:03d}c", base[:12] + rnd.sample(vocab, 8)))
+    # one text copied by many documents, and copies of a near copy
+    docs += [(f"e{i:03d}", docs[0][1]) for i in range(40)]
+    docs += [(f"f{i:03d}", docs[1][1]) for i in range(5)]
     df = spark.createDataFrame(docs, "id string, w array<string>").select("id", F.array_distinct("w").alias("w"))
     got = {(r.id_a, r.id_b): r.similarity for r in similar_pairs(df, "id", "w", 0.7).collect()}
     sets = {i: set(w) for i, w in docs}
