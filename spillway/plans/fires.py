@@ -129,9 +129,9 @@ def fire_feed_validation(spark: SparkSession, tables_dir: str,
                          target: str | None = None) -> DataFrame:
     """Label raw rows with their first failing validity rule; write clean and quarantined rows.
 
-    Clean rows go to ``<target>/clean/<feed>``, the others with their ``reason`` to
-    ``<target>/quarantine/<feed>``.  Returns row counts per feed, file and reason, read
-    from the written tables.
+    Each feed is scanned and written once, partitioned into ``<target>/<feed>/table=clean``
+    (reason always 'ok') and ``<target>/<feed>/table=quarantine``; each folder reads as its
+    own table.  Returns row counts per feed, file and reason, read from the written tables.
     """
     from spillway.plans.fire_feeds import load_feed
 
@@ -139,13 +139,12 @@ def fire_feed_validation(spark: SparkSession, tables_dir: str,
     counts = []
     for feed in ("viirs", "modis"):
         raw = load_feed(spark, tables_dir, feed)
-        labelled = raw.withColumn("reason", validation_reason(feed))
-        clean_path, quarantine_path = f"{target}/clean/{feed}", f"{target}/quarantine/{feed}"
-        write_parquet(labelled.filter(F.col("reason") == "ok").drop("reason"), clean_path)
-        write_parquet(labelled.filter(F.col("reason") != "ok"), quarantine_path)
-        clean = spark.read.parquet(clean_path).select("source_file", F.lit("ok").alias("reason"))
-        bad = spark.read.parquet(quarantine_path).select("source_file", "reason")
-        counts.append(clean.unionByName(bad).groupBy("source_file", "reason")
+        reason = validation_reason(feed)
+        labelled = raw.withColumn("reason", reason).withColumn(
+            "table", F.when(F.col("reason") == "ok", "clean").otherwise("quarantine"))
+        write_parquet(labelled, f"{target}/{feed}", partition_by=["table"])
+        written = spark.read.parquet(f"{target}/{feed}")
+        counts.append(written.groupBy("source_file", "reason")
                       .agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(feed).alias("feed"), "source_file", "reason", "rows"))
     return counts[0].unionByName(counts[1])

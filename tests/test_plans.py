@@ -279,3 +279,18 @@ def test_high_confidence_filter_reaches_the_viirs_scan(spark, tables):
     plan = physical_plan(rows)
     viirs_scan = [line for line in plan.split("\n") if "viirs_feed" in line][0]
     assert "EqualTo(confidence,high)" in viirs_scan
+
+
+def test_validation_writes_clean_and_quarantine_tables(spark, tables, tmp_path):
+    out = str(tmp_path / "validation")
+    fires.fire_feed_validation(spark, tables, target=out)
+    for feed in ("viirs", "modis"):
+        raw = spark.read.parquet(os.path.join(tables, f"{feed}_feed.parquet"))
+        clean = spark.read.parquet(f"{out}/{feed}/table=clean")
+        quarantine = spark.read.parquet(f"{out}/{feed}/table=quarantine")
+        assert clean.count() + quarantine.count() == raw.count()
+        assert clean.filter(F.col("reason") != "ok").count() == 0
+        assert quarantine.filter(F.col("reason") == "ok").count() == 0
+        zero = quarantine.filter((F.col("latitude") == 0) & (F.col("longitude") == 0))
+        assert zero.filter(F.col("reason") != "bad_position").count() == 0
+        assert clean.filter((F.col("latitude") == 0) & (F.col("longitude") == 0)).count() == 0
