@@ -32,7 +32,7 @@ from spillway.plans.meeting_feed import (
     stored_meetings,
 )
 from spillway.session import fresh_dir, read_table_parquet
-from spillway.sources.files import MEETINGS_SCHEMA, MEETINGS_TIMESTAMP_FORMAT, read_csv, read_json
+from spillway.sources.files import MEETINGS_SCHEMA, MEETINGS_TIMESTAMP_FORMAT, read_csv, read_json, read_table
 
 # ---------------------------------------------------------------------------- ingest
 
@@ -296,11 +296,7 @@ def upsert_meetings(spark: SparkSession, stored: str, batch: DataFrame, target:
     File tables cannot be rewritten while they are read, so the merged snapshot goes to a
     new path; with a table format that supports MERGE, run the merge in place instead.
     """
-    return write_table(merge_meetings(read_table_parquet_path(spark, stored, format), batch), target, format)
-
-
-def read_table_parquet_path(spark: SparkSession, path: str, format: str) -> DataFrame:
-    return spark.read.format(format).load(path)
+    return write_table(merge_meetings(read_table(spark, stored, format), batch), target, format)
 
 
 # Fields compared between consecutive versions of a meeting.
