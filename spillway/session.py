@@ -70,3 +70,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` and, unlike it, gives the optimizer size
+    statistics of the written files instead of the estimate of the plan that produced
+    them, which keeps iterative joins from compounding their size estimates.
+    Returns ``(dataframe, path)``; the path can be removed once it is no longer read.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_created(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself (for example a superseded iteration)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

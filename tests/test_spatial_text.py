@@ -39,6 +39,9 @@ def test_components_match_union_find_including_long_chains(spark):
     edges += [(0, 1000 + i, 1000 + i) for i in range(5)]                 # isolated vertices
     edges += [(1, rnd.randint(0, 80), rnd.randint(0, 80)) for _ in range(90)]  # random graph
     edges += [(1, 500, 7), (0, 7, 500)]                                  # same ids, other group
+    ids = list(range(2000, 2400))
+    rnd.shuffle(ids)
+    edges += [(2, ids[i], ids[i + 1]) for i in range(len(ids) - 1)]    # chain, ids shuffled
     df = spark.createDataFrame(edges, "g int, src long, dst long")
     got = {(r.g, r.vertex): r.label for r in connected_components(df, ["g"]).collect()}
     assert got == union_find(edges)
