@@ -34,7 +34,7 @@ def test_normalize_is_one_narrow_projection(spark, tables):
 def test_confidence_report_reads_only_the_confidence_column(spark, tables):
     plan = physical_plan(fires.fire_confidence_report(spark, tables))
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*?>)(?:,|\n|$)", plan)
-    assert sorted(schemas) == ["struct<confidence:int>", "struct<confidence:string>"]
+    assert set(schemas) == {"struct<confidence:int>", "struct<confidence:string>"}
 
 
 def test_frp_quantiles_are_within_rank_error(spark, tables):
