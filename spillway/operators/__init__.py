@@ -1,0 +1,2 @@
+"""DataFrame operators: frame transforms, detection dedup, keyed-table audits and merges,
+connected components, proximity joins, near-duplicate search, and sinks."""
