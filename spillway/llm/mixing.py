@@ -100,9 +100,10 @@ def mix(sizes: DataFrame, block_words: int = 128, shards: int = 256, seed: int =
               .select("source_no", "block", "doc_id", "first_word", "words"))
     turns, _ = materialize(_block_turns(sources, seed), "mix_blocks")
     shuffled = running_total(turns, ["source_no", "turn"], ["shuffle", "block"], F.lit(1).cast("long"), "index")
-    drawn = (_draws(sources, shards, seed).join(shuffled, ["source_no", "turn", "index"])
+    # the draws come from a few source rows, which Spark would take for a small table to broadcast
+    drawn = (_draws(sources, shards, seed).hint("merge").join(shuffled.hint("merge"), ["source_no", "turn", "index"])
              .select("source_no", "block", "shard", "slot", "turn"))
-    return (pieces.join(drawn, ["source_no", "block"])
+    return (pieces.hint("merge").join(drawn.hint("merge"), ["source_no", "block"])
             .select("doc_id", "first_word", "words", "shard", "slot", "turn")), sources
 
 

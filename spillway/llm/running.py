@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 
 def running_total(df: DataFrame, keys: list[str], order: list[str], value, name: str,
-                  rows_per_task: int = 100_000) -> DataFrame:
+                  rows_per_task: int = 2_000) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same ``keys``.
 
     With ``value`` 1 this is a row number from 0.  The order inside a group is pseudorandom
-    but fixed by the ``order`` columns.  A group is dealt out to buckets of about
-    ``rows_per_task`` rows; each bucket is summed on its own and then shifted by the total of
-    the buckets before it, so a group with a third of all rows never meets in one task.
+    but fixed by the ``order`` columns.  A group is dealt out to as many buckets of about
+    ``rows_per_task`` rows as it needs; each bucket is summed on its own and then shifted by the
+    total of the buckets before it, so a group with a third of all rows never meets in one task.
     ``keys`` must not be NULL.  ``df`` is read twice: pass a stored table.
     """
-    buckets = df.count() // rows_per_task + 1
-    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets))).withColumn("_value", value)
+    groups = df.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_buckets"))
+    dealt = (df.join(groups, keys).withColumn("_bucket", F.pmod(F.xxhash64(*order), F.col("_buckets")))
+             .withColumn("_value", value).drop("_buckets"))
     before = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (dealt.groupBy(*keys, "_bucket").agg(F.sum("_value").alias("_total"))
