@@ -62,5 +62,6 @@ def connected_components(edges: DataFrame, group: Sequence[str] = (), src: str =
         remove_created(spark, labels_path)
         labels, labels_path = jumped.drop("old"), jumped_path
         if changed == 0:
+            remove_created(spark, both_path)
             return labels.select(*g, F.col("v").alias("vertex"), "label")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,8 +40,9 @@ def distribution(df: DataFrame, key: str | Column, by: Sequence[str] = (), scale
     """
     counts = df.groupBy(*by, key).count()
     if by:
-        totals = counts.groupBy(*by).agg(F.sum("count").alias("_total"))
-        joined = counts.join(totals, list(by))
+        totals = counts.groupBy(*[F.col(b).alias(f"_{b}") for b in by]).agg(F.sum("count").alias("_total"))
+        same_group = reduce(and_, [F.col(b).eqNullSafe(F.col(f"_{b}")) for b in by])
+        joined = counts.join(totals, same_group).drop(*[f"_{b}" for b in by])
     else:
         joined = counts.withColumn("_total", counts.select(F.sum("count")).scalar())
     return joined.withColumn(pct_name, rounded_percent(F.col("count"), F.col("_total"), scale)).drop("_total")

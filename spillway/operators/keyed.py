@@ -38,9 +38,12 @@ def audit_constraints(incoming: DataFrame, existing_keys: DataFrame, key: str,
     complete = F.lit(True)
     for c in required:
         complete = complete & F.col(c).isNotNull()
-    rows = incoming.withColumn("_batch", batch_col).withColumn("_complete", complete)
+    marked = incoming.withColumn("_batch", batch_col).withColumn("_complete", complete)
+    # rows without a key or value are settled already and would all meet under the NULL key
+    rows = marked.filter("_complete")
+    incomplete = marked.filter("NOT _complete").withColumn("status", F.lit("null_required"))
 
-    per_batch = (rows.filter("_complete").groupBy(key, "_batch")
+    per_batch = (rows.groupBy(key, "_batch")
                  .agg(F.count(F.lit(1)).alias("_n")))
     # Only existing keys that also arrive matter: the (large) table's keys are semi-joined
     # with the (small) incoming keys, which AQE broadcasts when they are small enough,
@@ -54,13 +57,13 @@ def audit_constraints(incoming: DataFrame, existing_keys: DataFrame, key: str,
     keyed = (per_batch.join(first_ok, key, "left")
              .join(known, per_batch[key] == known["_k"], "left")
              .select(key, "_batch", "_n", "_first_ok", F.coalesce("_exists", F.lit(False)).alias("_exists")))
-    status = (F.when(~F.col("_complete"), "null_required")
-              .when(F.col("_exists"), "key_exists")
+    status = (F.when(F.col("_exists"), "key_exists")
               .when(F.col("_first_ok").isNotNull() & (F.col("_batch") > F.col("_first_ok")), "key_exists")
               .when(F.col("_n") > 1, "duplicate_in_batch")
               .otherwise("ok"))
     labelled = rows.join(keyed, [key, "_batch"], "left")
-    return labelled.withColumn("status", status).drop("_batch", "_complete", "_n", "_first_ok", "_exists")
+    return (labelled.withColumn("status", status).drop("_n", "_first_ok", "_exists").unionByName(incomplete)
+            .drop("_batch", "_complete"))
 
 
 def ok_rows(audited: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -85,17 +85,17 @@ def bulk_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.concat_ws("\n", action, F.col("document")).alias("value"))
 
 
-def export_index(documents: DataFrame, index: str, format: str | None = None,
+def export_index(rows: DataFrame, index: str, id_col: str | None = None, format: str | None = None,
                  options: dict[str, str] | None = None, offline_path: str | None = None) -> None:
-    """Replace a search index's contents with the documents.
+    """Replace a search index's contents with one document per row, under ``id_col`` if given.
 
-    With a connector ``format`` (for example ``org.elasticsearch.spark.sql``) the documents
-    are sent to the index; otherwise ``offline_path`` receives bulk-load text files.
+    With a connector ``format`` (for example ``org.elasticsearch.spark.sql``) the columns are
+    sent to the index; otherwise ``offline_path`` receives bulk-load text files.
     """
     if format:
-        (documents.select("document").write.format(format).mode("overwrite")
-         .options(**(options or {})).option("es.input.json", "true").save(index))
+        keyed = {"es.mapping.id": id_col} if id_col else {}
+        rows.write.format(format).mode("overwrite").options(**keyed, **(options or {})).save(index)
         return
     if not offline_path:
         raise ValueError("export_index needs a connector format or an offline_path")
-    bulk_text(documents).write.mode("overwrite").text(offline_path)
+    bulk_text(to_documents(rows, index, id_col)).write.mode("overwrite").text(offline_path)

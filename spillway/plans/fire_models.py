@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spillway.plans.fire_feeds import DETECTION_KEY, detections
+from spillway.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +60,7 @@ def fire_confidence_classifier(spark: SparkSession, tables_dir: str,
     Training rows are detections acquired before ``split_date``; the rest are predicted.
     The test accuracy is logged.
     """
-    data = labelled_viirs(spark, tables_dir)
+    data, _ = materialize(labelled_viirs(spark, tables_dir), "classifier_rows")  # every training pass reads it
     train = data.filter(F.col("acq_date") < split_date)
     test = data.filter(~F.coalesce(F.col("acq_date") < split_date, F.lit(False)))
     predicted, _ = fit_and_predict(train, test)

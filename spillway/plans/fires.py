@@ -67,10 +67,10 @@ def fire_search_export(spark: SparkSession, tables_dir: str, target: str | None
     With a connector ``format`` the index is replaced; otherwise bulk-load text is written
     to ``target``.  Returns the documents.
     """
-    docs = to_documents(unified(spark, tables_dir), "wildfires")
-    export_index(docs, "wildfires", format=format, options=options,
+    rows = unified(spark, tables_dir)
+    export_index(rows, "wildfires", format=format, options=options,
                  offline_path=None if format else (target or fresh_dir(spark, "wildfires_bulk")))
-    return docs
+    return to_documents(rows, "wildfires")
 
 
 def fire_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,18 +83,15 @@ def with_acq_day(df: DataFrame) -> DataFrame:
     return df.withColumn("acq_day", F.to_date(F.substring("acq_datetime", 1, 10)))
 
 
-def fire_partitioned_export(spark: SparkSession, tables_dir: str, target: str | None = None,
-                            files_per_day: int = 4) -> DataFrame:
+def fire_partitioned_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write unified rows as Parquet partitioned by acquisition day; return them read back.
 
-    Only the days present in the input are replaced (dynamic partition overwrite).  Rows
-    are spread over ``files_per_day`` writers per day, so one busy day is not one task.
+    Only the days present in the input are replaced (dynamic partition overwrite).  Rows are
+    gathered by day, and a busy day is split over as many writers as its size asks for.
     """
     target = target or fresh_dir(spark, "fire_by_day")
     rows = with_acq_day(unified(spark, tables_dir))
-    spread = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_day))
-    write_parquet(rows.repartition("acq_day", spread), target,
-                  partition_by=["acq_day"], dynamic=True)
+    write_parquet(rows.hint("rebalance", F.col("acq_day")), target, partition_by=["acq_day"], dynamic=True)
     return spark.read.schema(rows.schema).parquet(target)
 
 
@@ -143,7 +140,7 @@ def fire_feed_validation(spark: SparkSession, tables_dir: str,
         labelled = raw.withColumn("reason", reason).withColumn(
             "table", F.when(F.col("reason") == "ok", "clean").otherwise("quarantine"))
         write_parquet(labelled, f"{target}/{feed}", partition_by=["table"])
-        written = spark.read.parquet(f"{target}/{feed}")
+        written = spark.read.schema(labelled.schema).parquet(f"{target}/{feed}")
         counts.append(written.groupBy("source_file", "reason")
                       .agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(feed).alias("feed"), "source_file", "reason", "rows"))

@@ -65,38 +65,38 @@ def stored_meetings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_meetings(parse_timestamps(raw.select(*MEETINGS_SCHEMA.fieldNames())))
 
 
-def version_key() -> Column:
-    """Sort key of a version; the largest is the newest.
+def newest_row(columns: Sequence[str]) -> Column:
+    """Aggregate: the newest of an id's rows as a struct that holds ``columns``.
 
-    Fields in order: updatedAt (NULL oldest), title by code point (NULL lowest), enabled
-    true before false before NULL, then the remaining fields, so the choice is total and
-    exact repeats collapse.
+    Newest is the greatest updatedAt (NULL oldest), then title by code point (NULL lowest),
+    then enabled true before false before NULL.  The other columns settle what still ties, those
+    of the latest-version view first, so its rows are the same whatever else is kept.  Columns
+    that nobody asks for are not part of it and never read.
     """
     enabled_rank = F.when(F.col("enabled"), 2).when(~F.col("enabled"), 1).otherwise(0)
-    rest = [c for c in MEETINGS_SCHEMA.fieldNames() if c not in ("updatedAt", "title", "enabled", "id")]
-    return F.struct(F.col("updatedAt").alias("_u"), F.col("title").alias("_t"),
-                    enabled_rank.alias("_e"), *[F.col(c).alias(f"_{c}") for c in rest])
+    rest = [c for c in LATEST_COLUMNS if c in columns] + [c for c in columns if c not in LATEST_COLUMNS]
+    return F.max(F.struct("updatedAt", "title", enabled_rank.alias("_enabled_rank"),
+                          *[c for c in rest if c not in ("id", "updatedAt", "title")])).alias("_newest")
 
 
 def latest_version(df: DataFrame, keep: Sequence[str] | None = None,
                    extra: Sequence[Column] = ()) -> DataFrame:
     """One row per meeting id: its newest exported version, plus ``versions``.
 
-    ``versions`` counts distinct updatedAt values (NULL counts as one).  ``extra`` are more
-    aggregate columns over all rows of the id.  Plan: a single aggregation by ``id`` whose
-    partial step runs before the shuffle, so an id with very many rows still shuffles only
-    one partial row per task.
+    ``keep`` names the columns to return (default: all).  ``versions`` counts distinct
+    updatedAt values (NULL counts as one).  ``extra`` are more aggregate columns over all rows
+    of the id.  Plan: a single aggregation by ``id`` whose partial step runs before the
+    shuffle, so an id with very many rows still shuffles only one partial row per task.
     """
-    cols = [c for c in (list(keep) if keep is not None else list(df.columns)) if c != "id"]
-    best = F.max(F.struct(version_key().alias("_k"), *[F.col(c) for c in cols])).alias("_best")
+    cols = [c for c in (keep if keep is not None else df.columns) if c != "id"]
     versions = (F.count_distinct("updatedAt")
                 + F.max(F.col("updatedAt").isNull().cast("int"))).cast("bigint").alias("versions")
-    agg = df.groupBy("id").agg(best, versions, *extra)
-    extra_names = [c for c in agg.columns if c not in ("id", "_best", "versions")]
-    return agg.select("id", *[F.col(f"_best.{c}").alias(c) for c in cols], "versions", *extra_names)
+    agg = df.groupBy("id").agg(newest_row(cols), versions, *extra)
+    extra_names = [c for c in agg.columns if c not in ("id", "_newest", "versions")]
+    return agg.select("id", *[F.col(f"_newest.{c}").alias(c) for c in cols], "versions", *extra_names)
 
 
 def latest_meetings(spark: SparkSession, tables_dir: str, extra: Sequence[str] = ()) -> DataFrame:
     """Latest version of each meeting with the standard columns (plus ``extra`` ones)."""
     df = load_meetings(spark, tables_dir)
-    return latest_version(df).select(*LATEST_COLUMNS, *extra, "versions")
+    return latest_version(df, keep=[*LATEST_COLUMNS, *extra])

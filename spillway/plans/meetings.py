@@ -139,7 +139,7 @@ def meetings_search_documents(spark: SparkSession, tables_dir: str, target: str
     """Latest version of each meeting as a search document keyed by id ('meetings' index)."""
     latest = latest_meetings(spark, tables_dir).drop("versions")
     docs = to_documents(latest, "meetings", id_col="id")
-    export_index(docs, "meetings", format=format, options=options,
+    export_index(latest, "meetings", id_col="id", format=format, options=options,
                  offline_path=None if format else (target or fresh_dir(spark, "meetings_bulk")))
     return docs
 
@@ -149,14 +149,14 @@ def meetings_csv_export(spark: SparkSession, tables_dir: str, target: str | None
     target = target or fresh_dir(spark, "meetings_csv")
     rows = latest_meetings(spark, tables_dir, extra=("body", "url")).drop("versions")
     write_csv(rows, target, files=1)
-    return read_csv(spark, target, schema=rows.schema)
+    return read_csv(spark, target, schema=rows.schema, multiLine="true")  # descriptions hold line breaks
 
 
 def meetings_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per department: meetings, and those announced enabled then cancelled."""
     df = load_meetings(spark, tables_dir)
     first_enabled = F.min(F.when(F.col("enabled"), F.col("updatedAt"))).alias("_first_enabled")
-    latest = latest_version(df, extra=[first_enabled])
+    latest = latest_version(df, keep=LATEST_COLUMNS, extra=[first_enabled])
     cancelled = ((F.col("enabled") == F.lit(False))
                  & (F.col("_first_enabled") < F.col("updatedAt")))
     return (latest.withColumn("authorDept", department(clean_zip("authorZipCode")))
@@ -263,9 +263,9 @@ def meetings_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .agg(F.count_distinct("id").alias("meetings")))
     population = postal_prefix_population(spark, tables_dir).select("prefix", "pop_total")
     joined = population.join(meetings, "prefix", "left")
-    per_100k = F.when(F.col("pop_total") != 0, F.col("meetings") * 100000.0 / F.col("pop_total"))
-    return joined.select("prefix", F.coalesce("meetings", F.lit(0)).alias("meetings"),
-                         "pop_total", per_100k.alias("per_100k"))
+    held = F.coalesce("meetings", F.lit(0))
+    per_100k = F.when(F.col("pop_total") != 0, held * 100000.0 / F.col("pop_total"))
+    return joined.select("prefix", held.alias("meetings"), "pop_total", per_100k.alias("per_100k"))
 
 
 # ---------------------------------------------------------------------------- merges
@@ -279,7 +279,7 @@ def merge_meetings(stored: DataFrame, batch: DataFrame) -> DataFrame:
     than or equal to the stored one (NULL is oldest).  Applying a batch twice is a no-op.
     Plan: one full outer join on ``id``.
     """
-    chosen = latest_version(batch.select(*MEETINGS_SCHEMA.fieldNames())).select(*LATEST_COLUMNS)
+    chosen = latest_version(batch, keep=LATEST_COLUMNS).select(*LATEST_COLUMNS)
     s, c = stored.select(*LATEST_COLUMNS).alias("s"), chosen.alias("c")
     joined = s.join(c, F.col("s.id") == F.col("c.id"), "full_outer")
     s_upd, c_upd = F.col("s.updatedAt"), F.col("c.updatedAt")
@@ -329,9 +329,8 @@ def meetings_revision_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _version_rows(df: DataFrame) -> DataFrame:
     """One row per (id, updatedAt): the row the latest-version rule picks among them."""
-    from spillway.plans.meeting_feed import version_key
+    from spillway.plans.meeting_feed import newest_row
 
     cols = [c for c in REVISION_FIELDS if c != "updatedAt"]
-    best = F.max(F.struct(version_key().alias("_k"), *[F.col(c) for c in cols])).alias("_best")
-    agg = df.groupBy("id", "updatedAt").agg(best)
-    return agg.select("id", "updatedAt", *[F.col(f"_best.{c}").alias(c) for c in cols])
+    agg = df.groupBy("id", "updatedAt").agg(newest_row(cols))
+    return agg.select("id", "updatedAt", *[F.col(f"_newest.{c}").alias(c) for c in cols])

@@ -6,7 +6,7 @@ Incoming rows arrive in numbered batches applied in increasing ``batch_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spillway.operators.frames import distribution
@@ -62,17 +62,27 @@ def scores_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(status == "duplicate_in_batch").alias("duplicate_in_batch")))
 
 
+def read_jdbc_by_key(spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                     connections: int = 16) -> DataFrame:
+    """A database table, read over several connections that each take a range of ids."""
+    ends = spark.read.jdbc(url, f"(SELECT MIN({KEY}) AS low, MAX({KEY}) AS high FROM {table}) ends",
+                           properties=properties).first()
+    if ends["low"] is None:
+        return spark.read.jdbc(url, table, properties=properties)
+    return spark.read.jdbc(url, table, column=KEY, lowerBound=ends["low"], upperBound=ends["high"] + 1,
+                           numPartitions=connections, properties=properties)
+
+
 def append_new_keys(spark: SparkSession, batches: DataFrame, target: str,
                     format: str = "parquet", jdbc: dict | None = None) -> int:
     """Append each batch's acceptable rows to the keyed table; returns rows appended.
 
     Existing keys are read from the target itself, so rerunning the job, or resuming it
     after a stop in the middle of a batch, appends nothing twice.  Assumes one writer.
-    With ``jdbc`` (``url``, ``table``, ``properties``) the target is a database table; keys
-    are read with a partitioned JDBC scan.
+    With ``jdbc`` (``url``, ``table``, ``properties``) the target is a database table.
     """
     if jdbc:
-        existing = spark.read.jdbc(jdbc["url"], jdbc["table"], properties=jdbc["properties"])
+        existing = read_jdbc_by_key(spark, **jdbc)
     else:
         existing = spark.read.format(format).load(target)
     # The audit reads the target's keys, so the rows to append are written to the shared
@@ -125,18 +135,45 @@ def scores_jdbc_append(spark: SparkSession, tables_dir: str, target: str | None
     rows = ok_rows(audit(batch, scores), SCORE_COLUMNS)
     if jdbc:
         append_jdbc(rows, jdbc["url"], jdbc["table"], jdbc["properties"])
-        return spark.read.jdbc(jdbc["url"], jdbc["table"], properties=jdbc["properties"])
+        return read_jdbc_by_key(spark, **jdbc)
     target = target or fresh_dir(spark, "scores_keyed")
     write_table(scores, target, "parquet")
     append_checked(spark, rows, target)
     return spark.read.parquet(target).select(*SCORE_COLUMNS)
 
 
-def scores_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all batches into the score table by id; later batches overwrite earlier values."""
-    updates = last_valid_per_key(load_batches(spark, tables_dir), KEY,
-                                 ["fname", "lname", "score"], "batch_id")
-    return merge_by_key(load_scores(spark, tables_dir), updates, KEY)
+def upsert_scores(spark: SparkSession, stored: DataFrame, batches: DataFrame, target: str,
+                  format: str = "parquet") -> int:
+    """Write ``stored`` with all batches merged in by id as the table at ``target``.
+
+    Later batches overwrite earlier values.  Merging the same batches again changes nothing.
+    A file table can't be rewritten while it is read, so ``target`` must be another path.
+    """
+    updates = last_valid_per_key(batches, KEY, ["fname", "lname", "score"], "batch_id")
+    return write_table(merge_by_key(stored, updates, KEY), target, format)
+
+
+def scores_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge all batches into the score table by id and return the written table."""
+    target = target or fresh_dir(spark, "scores_merged")
+    upsert_scores(spark, load_scores(spark, tables_dir), load_batches(spark, tables_dir), target)
+    return spark.read.parquet(target)
+
+
+def scores_key_gaps(spark: SparkSession, tables_dir: str, range_size: int = 1_000_000) -> DataFrame:
+    """Ranges of unused ids between the smallest and greatest id after the appends.
+
+    Ids are compared with the next one inside ranges of ``range_size`` ids; only each range's
+    first and last id meet in one window, so the table is never ordered in one task.
+    """
+    ids = final_table(spark, tables_dir).select("id", F.floor(F.col("id") / range_size).alias("range"))
+    following = F.lead("id").over(Window.partitionBy("range").orderBy("id"))
+    inside = ids.select("id", following.alias("next"))
+    ends = ids.groupBy("range").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    between = ends.select(F.col("high").alias("id"), F.lead("low").over(Window.orderBy("range")).alias("next"))
+    return (inside.unionByName(between).filter(F.col("next") > F.col("id") + 1)
+            .select((F.col("id") + 1).alias("first_id"), (F.col("next") - 1).alias("last_id"),
+                    (F.col("next") - F.col("id") - 1).alias("ids")))
 
 
 def final_table(spark: SparkSession, tables_dir: str) -> DataFrame:

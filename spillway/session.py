@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+#: Folders that :func:`materialize` has written in this process and that still exist.
+_intermediates: list[str] = []
+
 
 def shared_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, setting a local one only in local mode."""
@@ -78,11 +81,13 @@ def materialize(df, name: str):
     This cuts the lineage like ``checkpoint()`` and, unlike it, gives the optimizer size
     statistics of the written files instead of the estimate of the plan that produced
     them, which keeps iterative joins from compounding their size estimates.
-    Returns ``(dataframe, path)``; the path can be removed once it is no longer read.
+    Returns ``(dataframe, path)``.  Results may still read the path when a job returns; call
+    :func:`remove_intermediates` once they have been written or collected.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, name)
     df.write.parquet(path)
+    _intermediates.append(path)
     return spark.read.parquet(path), path
 
 
@@ -91,3 +96,14 @@ def remove_created(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    if path in _intermediates:
+        _intermediates.remove(path)
+
+
+def remove_intermediates(spark: SparkSession) -> None:
+    """Delete every intermediate table that jobs of this process have written and not removed.
+
+    Results computed from them can't be read afterwards, so write or collect those first.
+    """
+    for path in list(_intermediates):
+        remove_created(spark, path)

@@ -68,7 +68,7 @@ MODIS_CSV_SCHEMA = T.StructType([
 ])
 
 # CSV options shared by reader and writer so that text survives a round trip unchanged:
-# RFC 4180 quote doubling, no trimming, quoted fields may span lines, fixed timestamp text.
+# RFC 4180 quote doubling, no trimming, fixed timestamp text.
 CSV_COMMON_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -83,7 +83,9 @@ CSV_COMMON_OPTIONS = {
 
 # Reading: an unquoted empty field is NULL and a quoted empty field is the empty string.
 # The NUL character stands for "no null marker in the file"; it never occurs in real text.
-CSV_READ_OPTIONS = {**CSV_COMMON_OPTIONS, "multiLine": "true", "nullValue": "\u0000",
+# Large files are split into tasks at line ends; pass multiLine="true" where quoted fields hold
+# line breaks, which reads each file in one task.
+CSV_READ_OPTIONS = {**CSV_COMMON_OPTIONS, "nullValue": "\u0000",
                     "emptyValue": "", "mode": "PERMISSIVE"}
 
 

@@ -15,7 +15,10 @@ from pyspark.sql import types as T
 def read_landing(spark: SparkSession, folder: str, format: str, schema: T.StructType,
                  files_per_trigger: int | None = None, **options: str) -> DataFrame:
     """A streaming DataFrame over the files landing in ``folder`` (declared schema)."""
-    reader = spark.readStream.schema(schema).format(format).options(**options)
+    # Spark skips files much older than the newest seen unless told otherwise; a delivery
+    # copied in late keeps its old modification time and still counts
+    reader = (spark.readStream.schema(schema).format(format).option("maxFileAge", "36500d")
+              .options(**options))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     return reader.load(folder)

@@ -68,13 +68,17 @@ def stream_hourly_counts(spark: SparkSession, viirs_folder: str, modis_folder: s
                          target: str, checkpoint: str, lateness_hours: int = 48,
                          files_per_trigger: int = 1) -> DataFrame:
     """Rows per feed and hourly acquisition window; rows delivered more than
-    ``lateness_hours`` after their window's end are dropped.  Returns the current counts."""
+    ``lateness_hours`` after their window's end are dropped.  Returns the current counts.
+
+    Lateness depends on a row's own times only, so no watermark follows the newest event of
+    both feeds: one feed may lag behind the other, and a wrong date far ahead drops nothing.
+    The state is one number per feed and hour.
+    """
     rows = _event_rows(spark, viirs_folder, modis_folder, schema_viirs, schema_modis,
                        files_per_trigger)
     window_end_us = (F.floor(F.unix_micros("event_time") / HOUR_US) + 1) * HOUR_US
     on_time = F.unix_micros("received_at") <= window_end_us + lateness_hours * HOUR_US
     counts = (rows.filter(on_time)
-              .withWatermark("event_time", f"{lateness_hours + 24 * 5} hours")
               .groupBy("feed", F.window("event_time", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("rows"))
               .select("feed", F.col("w.start").alias("window_start"),
@@ -118,8 +122,8 @@ def stream_dedup(spark: SparkSession, viirs_folder: str, modis_folder: str,
     """Emit each detection once, on its first arrival, from deliveries read in order.
 
     Each micro-batch keeps its earliest copy per detection and drops detections already
-    emitted.  Only emissions whose first delivery lies within ``state_days`` of the batch
-    are consulted, so the lookup is bounded like watermark-limited state.
+    emitted.  The log of emissions is partitioned by the day of the first delivery, and only
+    the ``state_days`` before the batch are read, so the lookup does not grow with the log.
     """
     parts = []
     for feed, folder, schema in (("viirs", viirs_folder, schema_viirs),
@@ -127,7 +131,7 @@ def stream_dedup(spark: SparkSession, viirs_folder: str, modis_folder: str,
         raw = read_landing(spark, folder, "parquet", schema, files_per_trigger)
         parts.append(raw.select(F.lit(feed).alias("feed"), "satellite", "latitude", "longitude",
                                 "acq_date", "acq_time", "frp", "source_file", "received_at"))
-    rows = parts[0].unionByName(parts[1]).withWatermark("received_at", f"{state_days} days")
+    rows = parts[0].unionByName(parts[1])
     keys = list(DETECTION_KEY)
 
     def emit_new(batch: DataFrame, batch_id: int) -> None:
@@ -138,15 +142,17 @@ def stream_dedup(spark: SparkSession, viirs_folder: str, modis_folder: str,
         seen = read_log(spark, target, before=batch_id)
         if seen is not None:
             horizon = F.lit(earliest) - F.expr(f"INTERVAL {state_days} DAYS")
-            recent = seen.filter(F.col("first_received") >= horizon).select(*keys)
+            recent = (seen.filter((F.col("received_day") >= F.to_date(horizon)) & (F.col("first_received") >= horizon))
+                      .select(*keys))
             cond = [firsts[k].eqNullSafe(recent[k]) for k in keys]
             firsts = firsts.join(recent, cond, "left_anti")
-        write_batch(firsts.select(*keys, "frp", "first_file", "first_received"), batch_id, target)
+        write_batch(firsts.select(*keys, "frp", "first_file", "first_received",
+                                  F.to_date("first_received").alias("received_day")), batch_id, target, ["received_day"])
 
     writer = (rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit_new))
     run_available(writer)
     log = read_log(spark, target)
-    return log.drop(BATCH_COLUMN) if log is not None else None
+    return log.drop(BATCH_COLUMN, "first_received", "received_day") if log is not None else None
 
 
 def stream_cell_sessions(spark: SparkSession, folder: str, schema: T.StructType, target: str,

@@ -19,6 +19,9 @@ BATCHES_SCHEMA = T.StructType([
 ])
 
 
+TABLE_SCHEMA = "id bigint, fname string, lname string, score int"
+
+
 def start_keyed_table(existing: DataFrame, target: str) -> None:
     """Seed the keyed table with its current rows (as the batch before the first)."""
     write_batch(existing.select(*SCORE_COLUMNS), -1, target)
@@ -35,7 +38,7 @@ def stream_append(spark: SparkSession, folder: str, format: str, target: str, ch
     rows = read_landing(spark, folder, format, BATCHES_SCHEMA, files_per_trigger)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        existing = read_log(spark, target, before=batch_id)
+        existing = read_log(spark, target, before=batch_id, schema=TABLE_SCHEMA)
         keys = existing.select("id") if existing is not None else batch.sparkSession.createDataFrame([], "id bigint")
         write_batch(ok_rows(audit(batch, keys), SCORE_COLUMNS), batch_id, target)
 
@@ -45,7 +48,7 @@ def stream_append(spark: SparkSession, folder: str, format: str, target: str, ch
 
 
 def keyed_table(spark: SparkSession, target: str) -> DataFrame:
-    log = read_log(spark, target)
+    log = read_log(spark, target, schema=TABLE_SCHEMA)
     return log.drop(BATCH_COLUMN) if log is not None else None
 
 

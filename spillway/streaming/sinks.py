@@ -17,11 +17,11 @@ from spillway.session import path_exists
 BATCH_COLUMN = "_batch"
 
 
-def write_batch(df: DataFrame, batch_id: int, target: str) -> None:
-    """Write one micro-batch's rows into its own partition of ``target``."""
+def write_batch(df: DataFrame, batch_id: int, target: str, within: Sequence[str] = ()) -> None:
+    """Write one micro-batch's rows into its own partition of ``target``, split by ``within``."""
     (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COLUMN).parquet(target))
+     .partitionBy(BATCH_COLUMN, *within).parquet(target))
 
 
 def batch_log(target: str) -> Callable[[DataFrame, int], None]:
@@ -31,11 +31,17 @@ def batch_log(target: str) -> Callable[[DataFrame, int], None]:
     return run
 
 
-def read_log(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """All logged rows (optionally only batches before ``before``); None if nothing yet."""
+def read_log(spark: SparkSession, target: str, before: int | None = None,
+             schema: str | None = None) -> DataFrame | None:
+    """All logged rows (optionally only batches before ``before``); None if nothing yet.
+
+    Batches without rows leave no files to infer columns from; pass the rows' ``schema``
+    where that can happen.
+    """
     if not path_exists(spark, target):
         return None
-    df = spark.read.parquet(target)
+    reader = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint") if schema else spark.read
+    df = reader.parquet(target)
     return df.filter(F.col(BATCH_COLUMN) < before) if before is not None else df
 
 

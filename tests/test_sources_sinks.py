@@ -27,7 +27,7 @@ def test_csv_round_trip_keeps_text_exactly(spark, tmp_dir):
     df = spark.createDataFrame(rows, schema)
     write_csv(df, tmp_dir, files=1)
     assert len(glob.glob(os.path.join(tmp_dir, "part-*.csv"))) == 1
-    back = read_csv(spark, tmp_dir, schema=schema)
+    back = read_csv(spark, tmp_dir, schema=schema, multiLine="true")
     assert sorted(back.collect()) == sorted(df.collect())
 
 
