@@ -37,6 +37,8 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: Places where a single space is not a token boundary by itself.
 NOT_BY_WORDS = re.compile(r"\s (?:\s|\Z)|<\|endoftext\|>")
+#: Runs of white space that the split pattern could run out of stack on.
+LONG_SPACE = re.compile(r"[^\S\x1C-\x1F]{10000,}")
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -52,7 +54,15 @@ class WordTokens(dict):
                                           special_tokens=SPECIAL_TOKENS)
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            # the pattern leaves a run's last character to the word behind it
+            end = run.end() - (run.end() < len(text))
+            ids += self.encoding.encode(text[at:run.start()], allowed_special="all")
+            ids += self.encoding._encode_single_piece(text[run.start():end])
+            at = end
+        ids += self.encoding.encode(text[at:], allowed_special="all")
+        return np.array(ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
