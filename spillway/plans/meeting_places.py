@@ -1,10 +1,11 @@
-"""Meetings whose position and postal code name different departments."""
+"""Where meetings take place: departments that disagree, and alternatives near cancelled ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spillway.operators.geo import nearest_ahead
 from spillway.plans.meeting_feed import clean_zip, department, latest_version, load_meetings
 from spillway.session import read_table_parquet
 
@@ -52,3 +53,22 @@ def meetings_position_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
             .groupBy("id", "authorDept", "lat", "lng")
             .agg(F.min("dept").alias("position_dept"), F.max(F.col("dept") == F.col("authorDept")).alias("_agrees"))
             .filter("NOT _agrees").select("id", "authorDept", "position_dept", "lat", "lng"))
+
+
+def meetings_cancelled_alternatives(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """For each cancelled meeting the nearest planned one that starts within ``days`` after it.
+
+    Returns ``id``, ``alternative_id``, ``alternative_start`` and ``distance_km``.  Equal distances
+    go to the earlier start, then the smaller id.  Cancelled meetings without a planned one in
+    that time are left out, and so are positions that are NULL or (0, 0).
+    """
+    placed = (latest_version(load_meetings(spark, tables_dir), keep=["startAt", "lat", "lng", "enabled"])
+              .filter(F.col("startAt").isNotNull() & F.col("lat").isNotNull() & F.col("lng").isNotNull()
+                      & ~((F.col("lat") == 0) & (F.col("lng") == 0)))
+              .withColumn("t", F.unix_seconds("startAt")))
+    cancelled = placed.filter(~F.col("enabled")).select("id", "lat", "lng", "t")
+    # of meetings at one place and time only the smallest id can be the answer
+    planned = placed.filter("enabled").groupBy("lat", "lng", "t").agg(F.min("id").alias("id"))
+    nearest = nearest_ahead(cancelled, planned, days * 86_400, "lat", "lng", "t", prefer=["t", "id"])
+    return nearest.select("id", F.col("r_id").alias("alternative_id"),
+                          F.timestamp_seconds("r_t").alias("alternative_start"), "distance_km")

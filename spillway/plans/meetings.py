@@ -18,6 +18,7 @@ from spillway.functions.columns import (
 )
 from spillway.functions.text import words
 from spillway.operators.frames import count_by, distribution, top_k_with_position, with_position
+from spillway.operators.search_sync import document_changes, write_changes
 from spillway.operators.sinks import export_index, to_documents, write_csv, write_table
 from spillway.plans.meeting_feed import (
     LATEST_COLUMNS,
@@ -31,7 +32,7 @@ from spillway.plans.meeting_feed import (
     load_meetings,
     stored_meetings,
 )
-from spillway.session import fresh_dir, read_table_parquet
+from spillway.session import fresh_dir, materialize, read_table_parquet
 from spillway.sources.files import MEETINGS_SCHEMA, MEETINGS_TIMESTAMP_FORMAT, read_csv, read_json, read_table
 
 # ---------------------------------------------------------------------------- ingest
@@ -144,6 +145,23 @@ def meetings_search_documents(spark: SparkSession, tables_dir: str, target: str
     return docs
 
 
+def planned_documents(rows: DataFrame) -> DataFrame:
+    """Search documents of the latest version in ``rows`` of each meeting that isn't cancelled."""
+    latest = latest_version(rows, keep=LATEST_COLUMNS).drop("versions")
+    return to_documents(latest.filter(F.coalesce("enabled", F.lit(True))), "meetings", id_col="id").select("doc_id", "document")
+
+
+def sync_search_index(indexed: DataFrame, rows: DataFrame, bulk_path: str) -> DataFrame:
+    """Write what must change in the 'meetings' index as bulk-load text, and return it.
+
+    ``indexed`` holds the documents sent so far (``doc_id``, ``document``), ``rows`` the export's
+    rows.  Cancelled meetings leave the index.
+    """
+    changes, _ = materialize(document_changes(indexed, planned_documents(rows)), "meetings_changes")
+    write_changes(changes, "meetings", bulk_path)
+    return changes
+
+
 def meetings_csv_export(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Current meetings with body and url as one CSV file; returns the file read back."""
     target = target or fresh_dir(spark, "meetings_csv")
