@@ -7,6 +7,9 @@ curve tears apart.  Spark range-partitions every ordering into cells, and a quer
 with the cells around its own place on each curve.  What the curves find is merged and ranked
 by the exact cosine.
 
+Equal vectors take one place on the curves, however many rows share them.  The search runs
+between distinct vectors, and its results are handed to all rows of a vector afterwards.
+
 How wide that window must be depends on the data: little for vectors in clusters, much for
 vectors spread evenly over many dimensions.  It is measured on a bounded sample, whose
 neighbours are known from brute force, and set as a share of the curve for the wanted recall.
@@ -123,7 +126,13 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = 5, curves: int = 4,
     smaller id.  Vectors that are NULL, zero or hold a NULL or non-finite component take no
     part; of repeated ids the smallest vector counts; an empty table gives an empty result.
     """
-    rows, _ = materialize(usable_vectors(vectors).groupBy("vec_id").agg(F.min("vector").alias("vector")), "vectors")
+    digest = F.unhex(F.sha2(F.array_join(F.col("vector").cast("array<string>"), ","), 256))
+    stored, _ = materialize(usable_vectors(vectors).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+                            .withColumn("digest", digest), "vectors")
+    # a distinct vector goes by the smallest id that has it
+    rows, _ = materialize(stored.groupBy("digest").agg(F.min(F.struct("vec_id", "vector")).alias("first"),
+                                                       F.bool_or(is_query).alias("asked"))
+                          .select("digest", "first.vec_id", "first.vector", "asked"), "distinct_vectors")
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()
     result = "query_id long, vec_id long, score double"
     if not sample.num_rows:
@@ -139,11 +148,11 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = 5, curves: int = 4,
             keys = fitted.keys(_unit(_matrix(batch.column("vector"), len(ids))), ids * 2654435761 >> 7)
             for curve, key in enumerate(keys):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), curve, np.int32)), pa.array(key), *batch.columns],
-                                                 names=["curve", "key", "vec_id", "vector"])
+                                                 names=["curve", "key", *batch.schema.names])
 
     total = rows.count()
     ordered, _ = materialize(
-        rows.mapInArrow(order, "curve int, key long, vec_id long, vector array<double>")
+        rows.drop("digest").mapInArrow(order, "curve int, key long, vec_id long, vector array<double>, asked boolean")
         .repartitionByRange(curves * -(-total // CELL_ROWS), "curve", "key")
         .withColumn("cell", F.spark_partition_id()), "curve_cells")
     # where each cell lies on its curve, as a number and as a share of the rows
@@ -158,12 +167,14 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = 5, curves: int = 4,
         F.transform(F.sequence(F.col("place") - wide, F.col("place") + wide), lambda p: F.pmod(p, F.col("places"))))
     query_blocks = total // QUERIES_AT_ONCE // 16 + 1
     block = F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int").alias("in_block")
-    queries = placed.filter(is_query).select(F.col("curve").alias("on_curve"), F.explode(window).alias("at_place"), block,
+    queries = placed.filter("asked").select(F.col("curve").alias("on_curve"), F.explode(window).alias("at_place"), block,
                                              F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
     candidates = placed.select(F.col("curve").alias("curve"), F.col("place").alias("place"),
                                F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("block"),
                                F.col("vec_id").alias("vec_id"), F.col("vector").alias("vector"))
 
+    most = neighbours + 1  # a query finds itself, too
+
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if asked.num_rows and held.num_rows:
@@ -172,12 +183,12 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = 5, curves: int = 4,
             size, wanted_size = np.linalg.norm(here, axis=1), np.linalg.norm(wanted, axis=1)
             unit = (here / size[:, None]).T
             for query, vector, length in zip(query_ids, wanted, wanted_size):
-                rough = np.where(ids == query, -np.inf, vector / length @ unit)
-                least = np.partition(rough, -neighbours)[-neighbours] if len(ids) > neighbours else -2.0
-                near = np.flatnonzero(rough >= max(least - 1e-9, -2.0))
+                rough = vector / length @ unit
+                least = np.partition(rough, -most)[-most] if len(ids) > most else -2.0
+                near = np.flatnonzero(rough >= least - 1e-9)
                 # summed in the same order for every pair, so that equal vectors tie exactly
                 score = (here[near] * vector).sum(axis=1) / (size[near] * length)
-                best = np.lexsort((ids[near], -score))[:neighbours]
+                best = np.lexsort((ids[near], -score))[:most]
                 found.append((np.full(len(best), query), ids[near][best], score[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
@@ -186,9 +197,21 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = 5, curves: int = 4,
     found = (queries.groupBy("on_curve", "at_place", "in_block").cogroup(candidates.groupBy("curve", "place", "block"))
              .applyInArrow(compare, result))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= neighbours)
-            .select("query_id", "rank", "vec_id", "score"))
+    near = (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most))
+    # the nearest rows are among the first few ids of the nearest vectors
+    copy = F.row_number().over(Window.partitionBy("digest").orderBy("vec_id"))
+    copies = (stored.select("digest", "vec_id").withColumn("copy", copy).filter(F.col("copy") <= most)
+              .groupBy("digest").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+              .select(F.col("ids")[0].alias("vec_id"), "ids"))
+    each = F.transform("ids", lambda i: F.struct((-F.col("score")).alias("far"), i.alias("vec_id")))
+    lists = (near.join(copies, "vec_id").groupBy(F.col("query_id").alias("first_id"))
+             .agg(F.slice(F.sort_array(F.flatten(F.collect_list(each))), 1, most).alias("near")))
+    asking = (stored.filter(is_query).select("digest", F.col("vec_id").alias("query_id"))
+              .join(rows.select("digest", F.col("vec_id").alias("first_id")), "digest"))
+    others = F.slice(F.filter("near", lambda n: n["vec_id"] != F.col("query_id")), 1, neighbours)
+    return (asking.join(lists, "first_id").select("query_id", F.posexplode(others).alias("place", "found"))
+            .select("query_id", (F.col("place") + 1).alias("rank"), "found.vec_id", (-F.col("found.far")).alias("score")))
 
 
 def embeddings_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:

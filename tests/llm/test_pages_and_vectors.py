@@ -99,3 +99,17 @@ def test_search_finds_nine_of_ten_neighbours(spark, monkeypatch):
 def test_search_of_few_vectors_returns_all(spark, n):
     df = spark.createDataFrame([(50 * i, [1.0, float(i)]) for i in range(n)], "vec_id long, embedding array<float>")
     assert curves.nearest(df, F.col("vec_id") % 50 == 0).count() == n * max(0, n - 1)
+
+
+def test_copies_of_one_vector_take_the_smallest_ids(spark, monkeypatch):
+    monkeypatch.setattr(curves, "CELL_ROWS", 50)
+    draw = np.random.default_rng(5)
+    vectors = {i: [3.0, 1.0, 2.0, 5.0] if i % 3 else draw.normal(size=4).tolist() for i in range(900)}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = {}
+    for r in sorted(curves.nearest(df, F.col("vec_id") % 50 == 0, recall=1.0).collect()):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    expected = brute_force(vectors)
+    assert found.keys() == expected.keys()
+    assert all(found[q] == [i for i in (1, 2, 4, 5, 7, 8) if i != q][:5] for q in found if q % 3)
+    assert np.mean([len(set(found[q]) & set(expected[q])) / 5 for q in expected]) >= 0.9
