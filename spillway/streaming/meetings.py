@@ -10,7 +10,9 @@ from spillway.plans.meeting_feed import LATEST_COLUMNS, clean_meetings, latest_v
 from spillway.session import path_exists
 from spillway.sources.files import MEETINGS_SCHEMA, MEETINGS_TIMESTAMP_FORMAT
 from spillway.sources.landing import read_landing
-from spillway.streaming.sinks import BATCH_COLUMN, batch_log, latest_per_key, read_log, run_available
+from spillway.streaming.sinks import BATCH_COLUMN, batch_log, latest_per_key, read_log, run_available, write_batch
+
+SNAPSHOT_COLUMN = "_snapshot"
 
 
 def stream_per_department(spark: SparkSession, folder: str, format: str, schema: T.StructType,
@@ -47,28 +49,41 @@ def stream_daily(spark: SparkSession, folder: str, format: str, schema: T.Struct
 
 
 def merge_landing(spark: SparkSession, folder: str, target: str, checkpoint: str,
-                  files_per_trigger: int = 1) -> DataFrame:
+                  files_per_trigger: int = 1, snapshot_every: int = 32) -> DataFrame:
     """Merge each landed JSON export file into the stored meetings by id, exactly once.
 
     Each micro-batch logs the newest version per id it carries; the stored table is the
     newest version per id over the log (merge on read), which equals replacing a stored
-    row whenever a file brings a version at least as new.
+    row whenever a file brings a version at least as new.  Every ``snapshot_every`` batches
+    the whole table is logged, so a read never needs more than that many batches.
     """
+    columns = MEETINGS_SCHEMA.fieldNames()
     rows = read_landing(spark, folder, "json", MEETINGS_SCHEMA, files_per_trigger,
                         timestampFormat=MEETINGS_TIMESTAMP_FORMAT, timeZone="UTC")
 
     def log_newest(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_version(batch.select(*MEETINGS_SCHEMA.fieldNames())).drop("versions")
-        batch_log(target)(newest, batch_id)
+        newest, whole = batch.select(*columns), batch_id % snapshot_every == snapshot_every - 1
+        stored = since_snapshot(spark, target, before=batch_id) if whole else None
+        if stored is not None:
+            newest = newest.unionByName(stored.select(*columns))
+        newest = latest_version(newest).drop("versions").withColumn(SNAPSHOT_COLUMN, F.lit(int(whole)))
+        write_batch(newest, batch_id, target, [SNAPSHOT_COLUMN])
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(log_newest)
     run_available(writer)
     return stored_meetings_view(spark, target)
 
 
-def stored_meetings_view(spark: SparkSession, target: str) -> DataFrame:
-    """The merged meetings table: newest version per id over every logged batch."""
-    log = read_log(spark, target)
+def since_snapshot(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """Logged rows from the last snapshot of the whole table on; None if nothing is logged."""
+    log = read_log(spark, target, before)
     if log is None:
         return None
-    return latest_version(log.drop(BATCH_COLUMN)).select(*LATEST_COLUMNS)
+    last = log.filter(F.col(SNAPSHOT_COLUMN) == 1).agg(F.max(BATCH_COLUMN)).first()[0]
+    return log if last is None else log.filter(F.col(BATCH_COLUMN) >= last)
+
+
+def stored_meetings_view(spark: SparkSession, target: str) -> DataFrame:
+    """The merged meetings table: newest version per id over the batches since the last snapshot."""
+    log = since_snapshot(spark, target)
+    return None if log is None else latest_version(log.select(*MEETINGS_SCHEMA.fieldNames())).select(*LATEST_COLUMNS)

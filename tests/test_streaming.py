@@ -16,7 +16,7 @@ from spillway.streaming.fires import (
     stream_dedup,
     stream_hourly_counts,
 )
-from spillway.streaming.meetings import merge_landing
+from spillway.streaming.meetings import merge_landing, since_snapshot
 from spillway.streaming.scores import start_keyed_table, stream_append
 
 UTC = dt.timezone.utc
@@ -183,3 +183,14 @@ def test_landing_merge_keeps_newest_version(spark, tmp_dir):
     table = merge_landing(spark, landing, target, ck)
     got = sorted((r.id, r.title, r.enabled) for r in table.collect())
     assert got == [("m1", "v2", False), ("m2", "only", True)]
+
+
+def test_landing_merge_reads_no_batches_before_its_snapshot(spark, tmp_dir):
+    landing, target, ck = f"{tmp_dir}/in", f"{tmp_dir}/table", f"{tmp_dir}/ck"
+    for day in range(1, 6):  # a meeting of its own each day, and a new version of a shared one
+        rows = [{"id": i, "authorId": "a", "title": f"v{day}", "createdAt": "2026-01-01 00:00:00",
+                 "startAt": "2026-02-01 10:00:00", "updatedAt": f"2026-01-0{day} 10:00:00"} for i in ("m0", f"m{day}")]
+        land(landing, f"d{day}.json", "\n".join(map(json.dumps, rows)) + "\n")
+        table = merge_landing(spark, landing, target, ck, snapshot_every=2)
+    assert sorted((r.id, r.title) for r in table.collect()) == [("m0", "v5"), *((f"m{d}", f"v{d}") for d in range(1, 6))]
+    assert {r._batch for r in since_snapshot(spark, target).collect()} == {3, 4}
