@@ -29,6 +29,9 @@ ATTRIBUTE = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']
 CHARACTER_REFERENCE = re.compile(r"&#?\w*\Z")
 #: Elements whose content is never text.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "select", "object"}
+#: The end tag of each, and comments where the content is markup, as they may quote the tag.
+RAW_END = {tag: re.compile(("<!--.*?(?:-->|\\Z)|" if tag in ("template", "svg", "math", "select", "object") else "")
+                           + rf"</(?i:{tag})(?=[\s/>]|\Z)[^>]*(?:>|\Z)", re.DOTALL) for tag in RAW}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that run inside a line of text; all others begin a new block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -66,7 +69,7 @@ def page_elements(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[i
     subtrees: list[tuple[int, int, int]] = []
     open_elements = [Element("", False, False, 0, 0)]
     line: list[str] = []
-    at, raw = 0, None
+    at = 0
 
     def end_block() -> None:
         text = " ".join(unescape("".join(line)).split())
@@ -85,22 +88,16 @@ def page_elements(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[i
             subtrees.append((own, done.blocks, len(blocks)))
         outer.digest = digest
 
-    for found in MARKUP.finditer(html):
-        if found.start() < at:
-            continue
+    while found := MARKUP.search(html, at):
         tag = (found[2] or "").lower()
-        if raw:
-            if tag != raw or not found[1]:
-                continue
-            raw, at = None, found.end()
-            continue
         line.append(html[at:found.start()])
         at = found.end()
         if not tag:
             continue
         if tag in RAW and not found[1]:
             if not found[3].endswith("/"):
-                raw = tag
+                ends = (m.end() for m in RAW_END[tag].finditer(html, at) if not m[0].startswith("<!--"))
+                at = next(ends, len(html))
             continue
         if tag in INLINE:
             continue
@@ -127,8 +124,7 @@ def page_elements(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[i
                      or any(map(FURNITURE_NAMES.search, names)))
         article = not furniture and (outer.article or tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(names))
         open_elements.append(Element(tag, furniture, article, 0, len(blocks)))
-    if not raw:
-        line.append(html[at:])
+    line.append(html[at:])
     end_block()
     while len(open_elements) > 1:
         close()

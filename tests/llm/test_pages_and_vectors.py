@@ -27,6 +27,14 @@ def test_declared_furniture_and_markup_are_left_out():
     assert templates.main_text(html, set()) == "Tél &amp; one two three four five six seven"
 
 
+@pytest.mark.parametrize("raw", [
+    "<script>for(i=0;i<n;i++)f(i)</script>", "<SCRIPT>if (a<b) t = '<!--'</Script >", "<style>/* <b */</style>",
+    "<title>a <b</title>", "<svg><!-- </svg> --><text>x</text></svg>", "<script>t = '</scripts>'; a<b</script\n>"])
+def test_text_goes_on_behind_the_end_of_a_script(raw):
+    assert templates.main_text(f"<p>one{raw}<p>two</p><script>0</script><p>three", set()) == "one two three"
+    assert templates.main_text(f"<p>one{raw[:-10]}", set()) == "one"
+
+
 def test_repeated_subtrees_go_and_single_ones_stay(spark):
     bodies = [f"<div><span>Acme Inc.</span></div><div>Story number {i} <i>here</i></div><div>All rights reserved</div>" for i in range(8)]
     pages = [page(b, number=i) for i, b in enumerate(bodies)]
