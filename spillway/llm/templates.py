@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,20 +44,59 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 CONTAINERS = {"ul", "ol", "dl", "table", "article", "main", "section", "div", "body", "nav", "aside", "footer", "header"}
 #: Elements and words in class names, ids and roles that declare page furniture.
 FURNITURE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
-FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
+FURNITURE_WORD = (
+    r"(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
     r"cookies?|disqus|footer|gdpr|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|"
-    r"replies|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"replies|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])")
+#: A layout "with-sidebar" is not a sidebar.
+FURNITURE_NAMES = re.compile(
+    rf"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\bwithout[_-]){FURNITURE_WORD}", re.IGNORECASE)
+#: Names of articles that are comments or teasers; "category-social" says what a story is about.
+FURNITURE_ARTICLES = re.compile(rf"(?:^|\s){FURNITURE_WORD}", re.IGNORECASE)
+#: Elements whose id in an article is made from their words.
+WORDED = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 ARTICLE_NAMES = {"main", "articleBody"}
 
 
 class Element:
-    """An element under construction: its kind, what it holds and how its text is treated."""
+    """An element: its kind, what its markup declares, and where its text begins."""
 
-    __slots__ = ("article", "blocks", "digest", "furniture", "tag")
+    __slots__ = ("article", "blocks", "declared", "digest", "furniture", "holds_article", "marks", "named", "named_by_id",
+                 "outer", "tag")
 
-    def __init__(self, tag: str, furniture: bool, article: bool, digest: int, blocks: int):
-        self.tag, self.furniture, self.article, self.digest, self.blocks = tag, furniture, article, digest, blocks
+    def __init__(self, tag: str, outer: Element | None, attributes: list[tuple[str, str]], blocks: int):
+        self.tag, self.outer, self.blocks, self.digest = tag, outer, blocks, 0
+        names = [name for _, name in attributes]
+        main = tag == "main" or not ARTICLE_NAMES.isdisjoint(names)
+        self.marks = main or tag == "article"
+        self.declared = tag in FURNITURE or tag == "article" and not main and any(map(FURNITURE_ARTICLES.search, names))
+        self.named = self.named_by_id = self.holds_article = self.furniture = self.article = False
+        if not self.marks and tag not in ("html", "body"):
+            self.named = any(FURNITURE_NAMES.search(name) for kind, name in attributes if kind != "id")
+            self.named_by_id = any(FURNITURE_NAMES.search(name) for kind, name in attributes if kind == "id")
+
+
+def judge(elements: list[Element]) -> None:
+    """Tell furniture and articles apart; ``elements`` lists outer elements before inner ones.
+
+    An element that holds a marked article is no furniture, whatever its name.  Articles within
+    an ``article`` do not count for that, as they are its comments.
+    """
+    for element in elements:
+        if element.marks and not element.declared:
+            around, outer = [], element.outer
+            while outer and not (outer.holds_article or outer.declared or outer.tag == "article"):
+                around.append(outer)
+                outer = outer.outer
+            if not outer or outer.holds_article:
+                for holder in around:
+                    holder.holds_article = True
+    for element in elements:
+        outer = element.outer
+        named = element.named or element.named_by_id and not (outer.article and element.tag in WORDED)
+        element.furniture = (outer.furniture or element.declared or element.tag == "header" and not outer.article
+                             or named and not element.holds_article)
+        element.article = not element.furniture and (outer.article or element.marks)
 
 
 def page_elements(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[int, int, int]]]:
@@ -65,9 +105,10 @@ def page_elements(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[i
     A subtree's hash covers its tags and text.  Subtrees that lie in the article, or hold it, or
     have no text are left out.
     """
-    blocks: list[tuple[str, bool, bool]] = []
+    blocks: list[tuple[str, Element]] = []
     subtrees: list[tuple[int, int, int]] = []
-    open_elements = [Element("", False, False, 0, 0)]
+    open_elements = [Element("", None, [], 0)]
+    elements: list[Element] = []
     line: list[str] = []
     at = 0
 
@@ -76,7 +117,7 @@ def page_elements(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[i
         line.clear()
         if text:
             top = open_elements[-1]
-            blocks.append((text, top.furniture, top.article))
+            blocks.append((text, top))
             top.digest = zlib.crc32(text.encode("utf-8", "replace"), top.digest)
 
     def close() -> None:
@@ -84,7 +125,7 @@ def page_elements(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[i
         outer = open_elements[-1]
         digest = zlib.crc32(f"<{done.tag} {done.digest}>".encode(), outer.digest)
         own = zlib.crc32(done.tag.encode(), done.digest) << 24 ^ done.digest
-        if len(blocks) > done.blocks and not any(b[2] for b in blocks[done.blocks:]):
+        if len(blocks) > done.blocks:
             subtrees.append((own, done.blocks, len(blocks)))
         outer.digest = digest
 
@@ -118,17 +159,17 @@ def page_elements(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[i
                 break
             if open_elements[k].tag in CONTAINERS:
                 break
-        names = [next(filter(None, a[1:]), "") for a in ATTRIBUTE.findall(found[3])]
-        outer = open_elements[-1]
-        furniture = (outer.furniture or tag in FURNITURE or tag == "header" and not outer.article
-                     or any(map(FURNITURE_NAMES.search, names)))
-        article = not furniture and (outer.article or tag in ("article", "main") or not ARTICLE_NAMES.isdisjoint(names))
-        open_elements.append(Element(tag, furniture, article, 0, len(blocks)))
+        attributes = [(a[0].lower(), next(filter(None, a[1:]), "")) for a in ATTRIBUTE.findall(found[3])]
+        elements.append(Element(tag, open_elements[-1], attributes, len(blocks)))
+        open_elements.append(elements[-1])
     line.append(html[at:])
     end_block()
     while len(open_elements) > 1:
         close()
-    return blocks, subtrees
+    judge(elements)
+    in_article = [0, *accumulate(element.article for _, element in blocks)]
+    return ([(text, element.furniture, element.article) for text, element in blocks],
+            [s for s in subtrees if in_article[s[1]] == in_article[s[2]]])
 
 
 def main_text(html: str, template: set[int]) -> str:

@@ -35,6 +35,19 @@ def test_text_goes_on_behind_the_end_of_a_script(raw):
     assert templates.main_text(f"<p>one{raw[:-10]}", set()) == "one"
 
 
+@pytest.mark.parametrize("html", [
+    "<html class=no-search><body class='has-sidebar'><div class='sidebar'>x</div><article>one<p>two</article>",
+    "<div class='content with-sidebar'><div class=sidebar>x</div><article>one<p>two</article></div>",
+    "<div class='content with-sidebar'><div class=sidebar>x</div>one<p>two</div>",
+    "<body><div class='sidebar-layout'>x<div id=search-page><main class='menu'>one<p>two</main></div></div>",
+    "<main><div class='widget'><article class='post category-social'>one<p>two</article></div></main>",
+    "<article><h2 id='related-work'>one</h2><p id='search'>two<div id='comments'>x</div></article>",
+    "<article>one<p>two<div class=comments><article>x</article></div></article>",
+    "<article>one<p>two</article><div id=comments><article class='comment-body'>x</article></div>"])
+def test_names_do_not_delete_what_holds_the_article(html):
+    assert templates.main_text(html, set()) == "one two"
+
+
 def test_repeated_subtrees_go_and_single_ones_stay(spark):
     bodies = [f"<div><span>Acme Inc.</span></div><div>Story number {i} <i>here</i></div><div>All rights reserved</div>" for i in range(8)]
     pages = [page(b, number=i) for i, b in enumerate(bodies)]
