@@ -2,14 +2,15 @@
 
 Menus, banners and footers come from a site's template, so the same element subtree recurs on
 many of its pages.  Every page is parsed into its elements; each subtree outside of the marked
-article is hashed, Spark counts on how many pages of the host a hash occurs, and a subtree
-that recurs is deleted wherever it stands.  What the site varies from page to page, such as
+article is hashed, Spark counts on how many different pages of the host a hash occurs, and a
+subtree that recurs is deleted wherever it stands.  What the site varies from page to page, such as
 adverts, is deleted by its markup: elements and class names that declare what they are.
 A page that marks its article keeps that alone.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -185,21 +186,30 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
     """For each page (``page_id``) the hashes of its subtrees that its host repeats.
 
     A subtree belongs to the template if it occurs on at least ``least_pages`` pages of the
-    host and on ``least_share`` of them.
+    host and on ``least_share`` of them.  Pages with the same text beside declared furniture count
+    as one, or else the story of a page with many copies would look like a template.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [list({s[0] for s in page_elements(h.as_py() or "")[1]}) for h in batch.column("html")]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(hashes, pa.list_(pa.int64()))],
-                                             names=["page_id", "host", "hashes"])
+            contents, hashes = [], []
+            for html in batch.column("html"):
+                blocks, subtrees = page_elements(html.as_py() or "")
+                text = " ".join(block for block, furniture, _ in blocks if not furniture).encode("utf-8", "replace")
+                contents.append(int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), signed=True))
+                hashes.append(sorted({s[0] for s in subtrees}))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(contents, pa.int64()), pa.array(hashes, pa.list_(pa.int64()))],
+                names=["page_id", "host", "content", "hashes"])
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     parsed, _ = materialize(pages.select(F.col("page_id").cast("long"), host.alias("host"), "html")
-                            .mapInArrow(run, "page_id long, host string, hashes array<long>"), "page_subtrees")
+                            .mapInArrow(run, "page_id long, host string, content long, hashes array<long>"), "page_subtrees")
+    different = parsed.groupBy("host", "content").agg(F.min("hashes").alias("hashes"))
     subtrees = parsed.select("page_id", "host", F.explode("hashes").alias("hash"))
-    totals = parsed.groupBy("host").agg(F.count("*").alias("host_pages"))
-    repeated = (subtrees.groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages)
+    totals = different.groupBy("host").agg(F.count("*").alias("host_pages"))
+    repeated = (different.select("host", F.explode("hashes").alias("hash"))
+                .groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages)
                 .join(totals, "host").filter(F.col("n") >= F.col("host_pages") * least_share).select("host", "hash"))
     return subtrees.join(repeated, ["host", "hash"]).groupBy("page_id").agg(F.collect_set("hash").alias("template"))
 

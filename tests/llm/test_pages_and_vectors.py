@@ -66,6 +66,15 @@ def test_a_marked_article_is_kept_although_it_recurs(spark):
     assert {r.text for r in templates.extract_pages(df).collect()} == {"The same story"}
 
 
+def test_copies_of_an_unmarked_page_keep_their_text(spark):
+    body = "<div>Acme Inc.</div><div>Story {} <i>here</i></div>"
+    pages = [page(f"{body.format(0)}<div class=ad>Offer {i}</div>", number=i) for i in range(90)]
+    pages += [page(body.format(i), number=100 + i) for i in range(1, 7)]
+    found = {r.page_id: r.text for r in templates.extract_pages(spark.createDataFrame(pages, PAGE_SCHEMA)).collect()}
+    assert {found[i] for i in range(90)} == {"Story 0 here"}
+    assert [found[100 + i] for i in range(1, 7)] == [f"Story {i} here" for i in range(1, 7)]
+
+
 def test_audit_locates_each_damaged_record(spark):
     records = [(f"f{k}", 700 * i, f"record {k} {i}".encode(), 1) for k in range(2) for i in range(300)]
     schema = "archive string, offset long, record binary, digest int"
