@@ -61,6 +61,11 @@ def document_fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42) ->
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, print long")
 
 
+def differing(plane: np.ndarray, own: np.ndarray, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Where one bit of the fingerprints in ``rows`` differs from those in ``blocks`` of 64."""
+    return plane[blocks] ^ own[rows]
+
+
 def near_matrix(prints: np.ndarray, radius: int) -> np.ndarray:
     """Which fingerprints lie within ``radius`` bits of each other, as packed rows of bits."""
     n = len(prints)
@@ -70,7 +75,8 @@ def near_matrix(prints: np.ndarray, radius: int) -> np.ndarray:
     planes = np.packbits(bits.T.copy(), axis=1, bitorder="little").view(np.uint64)
     own = np.where(bits[:n].T, np.uint64(2**64 - 1), np.uint64(0))
     near = np.zeros((n, width), dtype=np.uint64)
-    rows = np.arange(n)
+    # all rows with all blocks at first, later only pairs of a row and a block that can hold a near one
+    rows, blocks = np.arange(n)[:, None], np.arange(width)[None, :]
     # counters hold each distance bit by bit; `far` marks those that have overflowed
     counters = [np.zeros((n, width), dtype=np.uint64) for _ in range(radius.bit_length())]
     far = np.zeros((n, width), dtype=np.uint64)
@@ -93,7 +99,7 @@ def near_matrix(prints: np.ndarray, radius: int) -> np.ndarray:
         return above
 
     for at in range(0, BITS, 3):
-        diffs = [planes[b] ^ own[b][rows, None] for b in range(at, min(at + 3, BITS))]
+        diffs = [differing(planes[b], own[b], rows, blocks) for b in range(at, min(at + 3, BITS))]
         if len(diffs) == 3:  # carry-save: three planes become a sum and a carry
             a, b, c = diffs
             half = a ^ b
@@ -103,11 +109,12 @@ def near_matrix(prints: np.ndarray, radius: int) -> np.ndarray:
             for diff in diffs:
                 add(diff, 0)
         if at % 12 == 9:
-            alive = ~(beyond() == np.uint64(2**64 - 1)).all(axis=1)
-            if alive.sum() < 0.75 * len(rows):
-                rows, far = rows[alive], far[alive]
+            alive = beyond() != np.uint64(2**64 - 1)
+            if alive.sum() < 0.75 * alive.size:
+                rows, blocks = (np.broadcast_to(x, alive.shape)[alive] for x in (rows, blocks))
+                far = far[alive]
                 counters = [c[alive] for c in counters]
-    near[rows] = ~beyond()
+    near[rows, blocks] = ~beyond()
     if n % BITS:
         near[:, -1] &= np.uint64((1 << n % BITS) - 1)
     return near
