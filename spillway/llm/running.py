@@ -1,10 +1,12 @@
-"""Running totals inside groups that may hold most of the table."""
+"""Running totals and places inside groups that may hold most of the table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spillway.session import materialize
+
 
 def running_total(df: DataFrame, keys: list[str], order: list[str], value, name: str,
                   rows_per_task: int = 2_000) -> DataFrame:
@@ -26,3 +28,22 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], value, name:
     inside = dealt.withColumn(name, F.coalesce(F.sum("_value").over(before), F.lit(0)))
     return (inside.join(shifts, [*keys, "_bucket"])
             .withColumn(name, F.col(name) + F.col("_shift")).drop("_bucket", "_value", "_shift"))
+
+
+def ordered_places(df: DataFrame, group: str, order: list[str], name: str, size: str) -> DataFrame:
+    """Add ``name``, a row's place from 0 in its ``group`` by ``order``, and ``size`` of the group.
+
+    The table is sorted over the cluster by value ranges.  A group may span many ranges: each
+    counts its own rows, and places are shifted by the counts of the ranges before.  ``group``
+    must not be NULL; NULL comes first in ``order``.
+    """
+    ordered, _ = materialize(df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+                             .withColumn("_at", F.monotonically_increasing_id())
+                             .withColumn("_range", F.spark_partition_id()), "ordered_rows")
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (ordered.groupBy(group, "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+              .withColumn(size, F.sum("_rows").over(Window.partitionBy(group))))
+    return (ordered.join(ranges, [group, "_range"])
+            .withColumn(name, F.col("_at") - F.col("_first") + F.col("_before"))
+            .drop("_at", "_range", "_first", "_rows", "_before"))
