@@ -23,7 +23,8 @@ def first_delivery(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
 
     Plan: copies are first combined per (detection, delivery) on the map side, so even a
     detection repeated in a third of all rows reaches the second shuffle as one row per
-    delivery file; the second level then picks the earliest delivery per detection.
+    delivery file; the second level then picks the earliest delivery per detection.  Files are
+    collected rather than counted as distinct, which would take a third shuffle.
     """
     keys = list(keys)
     per_delivery = (df.groupBy(*keys, received, file)
@@ -33,7 +34,7 @@ def first_delivery(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
     out = (per_delivery.groupBy(*keys)
            .agg(first.alias("_first"),
                 F.sum("_copies").alias("copies"),
-                F.count_distinct(F.col(file)).alias("files")))
+                F.size(F.collect_set(F.col(file))).cast("long").alias("files")))
     return out.select(*keys,
                       F.col(f"_first.{file}").alias("first_file"),
                       F.col(f"_first.{received}").alias("first_received"),

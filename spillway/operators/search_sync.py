@@ -15,10 +15,11 @@ def document_changes(indexed: DataFrame, wanted: DataFrame) -> DataFrame:
     """What must change in an index that holds ``indexed`` so that it holds ``wanted``.
 
     Both have ``doc_id`` and ``document`` (JSON).  Returns ``doc_id``, ``action`` (``create``,
-    ``update`` or ``delete``) and the new ``document``, NULL for ``delete``.
+    ``update`` or ``delete``) and the new ``document``, NULL for ``delete``.  Documents without an
+    id are left out, as they can't be found again.
     """
-    both = (indexed.select("doc_id", F.col("document").alias("_held"))
-            .join(wanted.select("doc_id", "document"), "doc_id", "full_outer"))
+    both = (indexed.filter(F.col("doc_id").isNotNull()).select("doc_id", F.col("document").alias("_held"))
+            .join(wanted.filter(F.col("doc_id").isNotNull()).select("doc_id", "document"), "doc_id", "full_outer"))
     action = (F.when(F.col("_held").isNull(), "create").when(F.col("document").isNull(), "delete")
               .when(~_fields("_held").eqNullSafe(_fields("document")), "update"))
     return both.select("doc_id", action.alias("action"), "document").filter(F.col("action").isNotNull())

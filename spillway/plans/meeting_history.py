@@ -19,10 +19,11 @@ def merge_history(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
 
     A version is valid from its updatedAt until that of the id's next one.  Of several rows with the
     same id and updatedAt the greatest counts, NULLs lowest, so neither the order of batches nor
-    a repeated one matters, and a late version splits the period it falls in.  Only the ids in the
+    a repeated one matters, and a late version splits the period it falls in.  Rows without an id
+    or updatedAt belong to no history.  Only the ids in the
     batch are worked on; the rest of the history passes through.
     """
-    arrived = batch.filter(F.col("updatedAt").isNotNull()).select("id", F.col("updatedAt").alias("valid_from"), *VERSION_FIELDS)
+    arrived = batch.filter(F.col("id").isNotNull() & F.col("updatedAt").isNotNull()).select("id", F.col("updatedAt").alias("valid_from"), *VERSION_FIELDS)
     untouched = None
     if stored is not None:
         ids = arrived.select("id").distinct()

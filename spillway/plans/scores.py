@@ -67,9 +67,10 @@ def read_jdbc_by_key(spark: SparkSession, url: str, table: str, properties: dict
     """A database table, read over several connections that each take a range of ids."""
     ends = spark.read.jdbc(url, f"(SELECT MIN({KEY}) AS low, MAX({KEY}) AS high FROM {table}) ends",
                            properties=properties).first()
-    if ends["low"] is None:
+    low, high = ends  # by position, as some databases return upper-case names
+    if low is None:
         return spark.read.jdbc(url, table, properties=properties)
-    return spark.read.jdbc(url, table, column=KEY, lowerBound=ends["low"], upperBound=ends["high"] + 1,
+    return spark.read.jdbc(url, table, column=KEY, lowerBound=low, upperBound=high + 1,
                            numPartitions=connections, properties=properties)
 
 

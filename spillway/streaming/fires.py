@@ -91,13 +91,15 @@ def stream_hourly_counts(spark: SparkSession, viirs_folder: str, modis_folder: s
 
 def stream_sliding_frp(spark: SparkSession, viirs_folder: str, modis_folder: str,
                        schema_viirs: T.StructType, schema_modis: T.StructType,
-                       target: str, checkpoint: str, lateness: str = "3650 days",
-                       files_per_trigger: int = 1) -> DataFrame:
-    """Rows, power sum and maximum per feed in six-hour windows sliding every hour."""
+                       target: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+    """Rows, power sum and maximum per feed in six-hour windows sliding every hour.
+
+    No row is dropped as late: a watermark would follow the newest date, which may be wrong and
+    far ahead.  The state is a few numbers per feed and window.
+    """
     rows = _event_rows(spark, viirs_folder, modis_folder, schema_viirs, schema_modis,
                        files_per_trigger)
-    sums = (rows.withWatermark("event_time", lateness)
-            .groupBy("feed", F.window("event_time", "6 hours", "1 hour").alias("w"))
+    sums = (rows.groupBy("feed", F.window("event_time", "6 hours", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("frp").alias("frp_sum"),
                  F.max("frp").alias("frp_max"))
             .select("feed", F.col("w.start").alias("window_start"),
@@ -160,7 +162,8 @@ def stream_cell_sessions(spark: SparkSession, folder: str, schema: T.StructType,
     """Fire episodes per tenth-degree cell: detections whose successive acquisition times
     are less than ``gap_hours`` apart form one session.  No detection is dropped as late.
 
-    The session window's gap is one microsecond short of ``gap_hours``, so an exact
+    No watermark is set, as one wrong date far ahead would make all others late.  The session
+    window's gap is one microsecond short of ``gap_hours``, so an exact
     ``gap_hours`` pause starts a new episode; the reported end adds it back.
     """
     from spillway.plans.fire_feeds import acq_instant
@@ -170,8 +173,7 @@ def stream_cell_sessions(spark: SparkSession, folder: str, schema: T.StructType,
     events = (det.withColumn("event_time", acq_instant()).filter(F.col("event_time").isNotNull())
               .select(row.alias("cell_row"), col.alias("cell_col"), "event_time", "frp"))
     gap_us = gap_hours * HOUR_US - 1
-    sessions = (events.withWatermark("event_time", "3650 days")
-                .groupBy("cell_row", "cell_col",
+    sessions = (events.groupBy("cell_row", "cell_col",
                          F.session_window("event_time", f"{gap_us} microseconds").alias("s"))
                 .agg(F.count(F.lit(1)).alias("detections"), F.max("frp").alias("frp_max"))
                 .select("cell_row", "cell_col", F.col("s.start").alias("session_start"),

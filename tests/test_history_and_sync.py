@@ -34,6 +34,14 @@ def test_late_versions_split_periods_and_repeats_change_nothing(spark, small, tm
     assert whole.filter("valid_to IS NULL").count() == versions.select("id").distinct().count()
 
 
+def test_rows_without_an_id_have_no_history(spark, tmp_dir):
+    write_meetings(tmp_dir, [row("m1", "2026-01-11 10:00:00", True), row(None, "2026-01-11 10:00:00", True)])
+    export, stored = load_meetings(spark, tmp_dir), None
+    for turn in range(2):
+        assert update_history(spark, stored, export, f"{tmp_dir}/history{turn}") == 1
+        stored = f"{tmp_dir}/history{turn}"
+
+
 def test_history_shows_what_was_known_at_a_moment(spark, tmp_dir):
     write_meetings(tmp_dir, [row("m1", "2026-01-11 10:00:00", True, title="a"), row("m1", "2026-01-11 10:00:00", True, title="b"),
                              row("m1", "2026-01-13 10:00:00", False, title="c"), row("m1", None, True, title="z")])
@@ -61,6 +69,6 @@ def test_sync_sends_only_changes_and_then_nothing(spark, tmp_dir):
 
 
 def test_documents_are_compared_by_their_fields(spark):
-    held = spark.createDataFrame([("a", '{"x":1,"y":"é"}'), ("b", '{"x":1}')], "doc_id string, document string")
-    wanted = spark.createDataFrame([("a", '{ "y": "é", "x": 1 }'), ("b", '{"x":1,"y":2}')], "doc_id string, document string")
+    held = spark.createDataFrame([("a", '{"x":1,"y":"é"}'), ("b", '{"x":1}'), (None, '{"x":1}')], "doc_id string, document string")
+    wanted = spark.createDataFrame([("a", '{ "y": "é", "x": 1 }'), ("b", '{"x":1,"y":2}'), (None, '{"x":1}')], "doc_id string, document string")
     assert [(r.doc_id, r.action) for r in document_changes(held, wanted).collect()] == [("b", "update")]

@@ -6,12 +6,15 @@ import datetime as dt
 import glob
 import json
 import os
+from unittest.mock import MagicMock
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spillway.operators.frames import pad_columns, partition_profile, union_feeds
-from spillway.operators.sinks import bulk_text, to_documents, write_csv, write_parquet, write_table
+from spillway.operators.sinks import bulk_text, export_index, to_documents, write_csv, write_parquet, write_table
+from spillway.plans.scores import read_jdbc_by_key
 from spillway.sources.files import MEETINGS_SCHEMA, read_csv, read_json, read_table
 
 # Made-up text values that CSV handles badly: delimiters, quotes, line breaks, edge spaces.
@@ -113,3 +116,21 @@ def test_partition_profile_laws(spark):
     assert [(r["partition_id"], r["rows"]) for r in single] == [(0, 1000)]
     assert partition_profile(spark.range(0)).count() == 0
     assert F is not None
+
+
+def test_connector_gets_the_index_the_key_and_its_options():
+    rows = MagicMock()
+    writer = rows.write.format.return_value.mode.return_value
+    export_index(rows, "meetings", id_col="id", format="search", options={"es.nodes": "node1"})
+    rows.write.format.assert_called_once_with("search")
+    rows.write.format.return_value.mode.assert_called_once_with("overwrite")
+    writer.options.assert_called_once_with(**{"es.mapping.id": "id", "es.nodes": "node1"})
+    writer.options.return_value.save.assert_called_once_with("meetings")
+
+
+def test_database_table_is_read_in_ranges_of_its_ids():
+    spark = MagicMock()
+    spark.read.jdbc.return_value.first.return_value = Row(LOW=3, HIGH=90)  # names as some databases give them
+    read_jdbc_by_key(spark, "jdbc:db", "scores", {"user": "u"}, connections=4)
+    assert spark.read.jdbc.call_args.kwargs == {"column": "id", "lowerBound": 3, "upperBound": 91, "numPartitions": 4,
+                                                "properties": {"user": "u"}}

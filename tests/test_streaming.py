@@ -15,6 +15,7 @@ from spillway.streaming.fires import (
     stream_cell_sessions,
     stream_dedup,
     stream_hourly_counts,
+    stream_sliding_frp,
 )
 from spillway.streaming.meetings import merge_landing, since_snapshot
 from spillway.streaming.scores import start_keyed_table, stream_append
@@ -113,6 +114,20 @@ def test_hourly_counts_drop_rows_delivered_too_late(spark, tmp_dir):
     assert got == [("viirs", dt.datetime(2026, 7, 1, 10, 0), 3)]
 
 
+def test_a_date_far_ahead_makes_no_other_row_late(spark, tmp_dir):
+    viirs, modis = f"{tmp_dir}/viirs", f"{tmp_dir}/modis"
+    received = dt.datetime(2026, 7, 2, tzinfo=UTC)
+    land_parquet(viirs, "a.parquet", fire_table([row(1.0, "2099-01-01", 100, "a", received)]))
+    for day in (1, 2, 3):
+        land_parquet(viirs, f"b{day}.parquet", fire_table([row(1.0, f"2026-07-0{day}", 1015, f"b{day}", received, frp=day)]))
+    land_parquet(modis, "m.parquet", modis_table([]))
+    schemas = spark.read.parquet(viirs).schema, spark.read.parquet(modis).schema
+    sliding = stream_sliding_frp(spark, viirs, modis, *schemas, f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    assert [sliding.agg({c: "sum"}).first()[0] for c in ("rows", "frp_sum")] == [6 * 4, 6 * 7.0]
+    sessions = stream_cell_sessions(spark, viirs, schemas[0], f"{tmp_dir}/out2", f"{tmp_dir}/ck2")
+    assert sorted(r.session_start.year for r in sessions.collect()) == [2026, 2026, 2026, 2099]
+
+
 def test_stream_dedup_emits_first_arrival_once_across_restarts(spark, tmp_dir):
     viirs, modis = f"{tmp_dir}/viirs", f"{tmp_dir}/modis"
     t0 = dt.datetime(2026, 7, 2, 3, tzinfo=UTC)
