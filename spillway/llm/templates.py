@@ -1,23 +1,23 @@
 """Main text of web pages by removing what a site repeats.
 
 Menus, banners and footers come from a site's template, so the same element subtree recurs on
-many of its pages.  Every page is parsed into its elements; each subtree outside of the marked
-article is hashed, Spark counts on how many different pages of the host a hash occurs, and a
-subtree that recurs is deleted wherever it stands.  What the site varies from page to page, such as
-adverts, is deleted by its markup: elements and class names that declare what they are.
-A page that marks its article keeps that alone.
+many of its pages.  Every page is parsed once into its elements; each subtree is hashed, Spark
+counts on how many different pages of the host a hash occurs, and a subtree that recurs is
+deleted wherever it stands.  What the site varies from page to page, such as adverts, is deleted by
+its markup: elements and class names that declare what they are.  A page that marks its article
+keeps that alone, without boxes of links that recur in it; running text is never deleted there.
 """
 
 from __future__ import annotations
 
-import hashlib
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import accumulate
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +25,16 @@ from spillway.session import materialize, read_table_parquet
 
 LEAST_PAGES = 5
 LEAST_SHARE = 0.1
-
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.DOTALL)
-ATTRIBUTE = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
-CHARACTER_REFERENCE = re.compile(r"&#?\w*\Z")
+#: Share of linked text from which a subtree in an article is a box of links.
+LINKS = 0.5
+#: Parts that the pages of a host are split into when its template is handed to them.
+SPLITS = 32
+
+#: Comments, tags and declarations.  In a tag, a quote only opens a value behind an equals sign.
+MARKUP = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?>[^>=]+|=\s*+(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)"""
+                    r"""|<[!?/][^>]*(?:>|\Z)""", re.DOTALL)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+NAMES = {"class", "id", "role", "itemprop"}
 #: Elements whose content is never text.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "select", "object"}
 #: The end tag of each, and comments where the content is markup, as they may quote the tag.
@@ -43,20 +49,28 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = {"ul", "ol", "dl", "table", "article", "main", "section", "div", "body", "nav", "aside", "footer", "header"}
-#: Elements and words in class names, ids and roles that declare page furniture.
+#: Elements, roles and words of class names and ids that declare page furniture.
 FURNITURE = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
-FURNITURE_WORD = (
-    r"(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|"
-    r"cookies?|disqus|footer|gdpr|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|"
-    r"replies|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])")
-#: A layout "with-sidebar" is not a sidebar.
-FURNITURE_NAMES = re.compile(
-    rf"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?<!\bwithout[_-]){FURNITURE_WORD}", re.IGNORECASE)
-#: Names of articles that are comments or teasers; "category-social" says what a story is about.
-FURNITURE_ARTICLES = re.compile(rf"(?:^|\s){FURNITURE_WORD}", re.IGNORECASE)
+FURNITURE_ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "menubar", "navigation",
+                   "search", "toolbar"}
+FURNITURE_WORDS = {
+    "ad", "ads", "advert", "advertisement", "advertising", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
+    "comments", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "nav", "navbar", "navigation",
+    "newsletter", "notice", "notices", "popup", "promo", "promoted", "related", "replies", "share", "sharing", "sidebar",
+    "social", "sponsor", "sponsored", "subscribe", "toolbar"}
+#: Words beside them that leave a name's meaning as it is; any other word may change it.
+NEUTRAL_WORDS = {
+    "", "area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "form", "global", "icons",
+    "inner", "item", "items", "left", "links", "list", "main", "page", "panel", "post", "posts", "primary", "right", "secondary",
+    "section", "site", "slot", "stories", "text", "thread", "top", "unit", "wrap", "wrapper"}
 #: Elements whose id in an article is made from their words.
 WORDED = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
-ARTICLE_NAMES = {"main", "articleBody"}
+
+
+def declares_furniture(name: str) -> bool:
+    """Whether a whole class name or id says so: ``site-footer`` does, ``footer-theme`` does not."""
+    words = re.split(r"(?:[-_]|\d+(?:x\d+)?)+", name.lower())
+    return not FURNITURE_WORDS.isdisjoint(words) and all(w in FURNITURE_WORDS or w in NEUTRAL_WORDS for w in words)
 
 
 class Element:
@@ -65,16 +79,16 @@ class Element:
     __slots__ = ("article", "blocks", "declared", "digest", "furniture", "holds_article", "marks", "named", "named_by_id",
                  "outer", "tag")
 
-    def __init__(self, tag: str, outer: Element | None, attributes: list[tuple[str, str]], blocks: int):
+    def __init__(self, tag: str, outer: Element | None, attributes: dict[str, str], blocks: int):
         self.tag, self.outer, self.blocks, self.digest = tag, outer, blocks, 0
-        names = [name for _, name in attributes]
-        main = tag == "main" or not ARTICLE_NAMES.isdisjoint(names)
+        classes = attributes.get("class", "").split()
+        main = tag == "main" or attributes.get("role") == "main" or "articleBody" in attributes.get("itemprop", "").split()
         self.marks = main or tag == "article"
-        self.declared = tag in FURNITURE or tag == "article" and not main and any(map(FURNITURE_ARTICLES.search, names))
+        self.declared = tag in FURNITURE or tag == "article" and not main and any(map(declares_furniture, classes))
         self.named = self.named_by_id = self.holds_article = self.furniture = self.article = False
         if not self.marks and tag not in ("html", "body"):
-            self.named = any(FURNITURE_NAMES.search(name) for kind, name in attributes if kind != "id")
-            self.named_by_id = any(FURNITURE_NAMES.search(name) for kind, name in attributes if kind == "id")
+            self.named = attributes.get("role", "").lower() in FURNITURE_ROLES or any(map(declares_furniture, classes))
+            self.named_by_id = declares_furniture(attributes.get("id", ""))
 
 
 def judge(elements: list[Element]) -> None:
@@ -100,118 +114,143 @@ def judge(elements: list[Element]) -> None:
         element.article = not element.furniture and (outer.article or element.marks)
 
 
-def page_elements(html: str) -> tuple[list[tuple[str, bool, bool]], list[tuple[int, int, int]]]:
-    """Text blocks ``(text, furniture, in article)`` and subtrees ``(hash, first block, end)``.
+class Page:
+    """A parsed page: its main text in ``blocks``, and subtrees that a template may hold.
 
-    A subtree's hash covers its tags and text.  Subtrees that lie in the article, or hold it, or
-    have no text are left out.
+    ``hashes`` lists all subtrees to count, by a hash of their tags and text.  ``spans`` tells for
+    those in the main text which blocks they hold: hash, first block, end.
     """
-    blocks: list[tuple[str, Element]] = []
-    subtrees: list[tuple[int, int, int]] = []
-    open_elements = [Element("", None, [], 0)]
-    elements: list[Element] = []
-    line: list[str] = []
-    at = 0
-
-    def end_block() -> None:
-        text = " ".join(unescape("".join(line)).split())
-        line.clear()
-        if text:
-            top = open_elements[-1]
-            blocks.append((text, top))
-            top.digest = zlib.crc32(text.encode("utf-8", "replace"), top.digest)
-
-    def close() -> None:
-        done = open_elements.pop()
-        outer = open_elements[-1]
-        digest = zlib.crc32(f"<{done.tag} {done.digest}>".encode(), outer.digest)
-        own = zlib.crc32(done.tag.encode(), done.digest) << 24 ^ done.digest
-        if len(blocks) > done.blocks:
-            subtrees.append((own, done.blocks, len(blocks)))
-        outer.digest = digest
-
-    while found := MARKUP.search(html, at):
-        tag = (found[2] or "").lower()
-        line.append(html[at:found.start()])
-        at = found.end()
-        if not tag:
-            continue
-        if tag in RAW and not found[1]:
-            if not found[3].endswith("/"):
-                ends = (m.end() for m in RAW_END[tag].finditer(html, at) if not m[0].startswith("<!--"))
-                at = next(ends, len(html))
-            continue
-        if tag in INLINE:
-            continue
-        end_block()
-        if found[1]:
-            if any(e.tag == tag for e in open_elements):
-                while open_elements[-1].tag != tag:
-                    close()
-                close()
-            continue
-        if tag in VOID:
-            continue
-        closes = CLOSES.get(tag, set()) | {"p"}
-        for k in range(len(open_elements) - 1, 0, -1):
-            if open_elements[k].tag in closes:
-                while len(open_elements) > k:
+
+    def __init__(self, html: str):
+        self._texts: list[tuple[str, Element]] = []
+        self._linked = [0]
+        self._subtrees: list[tuple[int, int, int, Element]] = []
+        self._parse(html)
+        furniture = [element.furniture for _, element in self._texts]
+        marked = any(element.article for _, element in self._texts)
+        kept = [element.article if marked else not out for out, (_, element) in zip(furniture, self._texts)]
+        self.blocks = [text for keep, (text, _) in zip(kept, self._texts) if keep]
+        places, in_article, letters = ([0, *accumulate(map(int, c))] for c in (
+            kept, (element.article for _, element in self._texts), (len(text) for text, _ in self._texts)))
+        self.hashes, self.spans = set(), []
+        for digest, first, end, element in self._subtrees:
+            if in_article[end] > in_article[first]:
+                links = self._linked[end] - self._linked[first]
+                if not element.outer.article or links < LINKS * (letters[end] - letters[first]):
+                    continue  # it holds the article, or is running text of it
+            self.hashes.add(digest)
+            if places[end] > places[first]:
+                self.spans.append((digest, places[first], places[end]))
+
+    def _parse(self, html: str) -> None:
+        open_elements = [Element("", None, {}, 0)]
+        open_tags: Counter[str] = Counter()  # so that tags which close nothing cost no search
+        elements: list[Element] = []
+        line: list[str] = []
+        at = linked = 0
+        in_link = False
+
+        def end_block() -> None:
+            nonlocal linked
+            text = " ".join(unescape("".join(line)).split())
+            line.clear()
+            if text:
+                top = open_elements[-1]
+                self._texts.append((text, top))
+                self._linked.append(self._linked[-1] + linked)
+                top.digest = xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), top.digest)
+            linked = 0
+
+        def close() -> None:
+            done = open_elements.pop()
+            open_tags[done.tag] -= 1
+            outer = open_elements[-1]
+            own = xxhash.xxh64_intdigest(done.tag.encode("utf-8", "replace"), done.digest)
+            if len(self._texts) > done.blocks:
+                self._subtrees.append((own >> 1, done.blocks, len(self._texts), done))
+            outer.digest = xxhash.xxh64_intdigest(own.to_bytes(8), outer.digest)
+
+        while found := MARKUP.search(html, at):
+            tag = (found[2] or "").lower()
+            line.append(html[at:found.start()])
+            linked += in_link * (found.start() - at)
+            at = found.end()
+            if not tag:
+                continue
+            if tag in RAW and not found[1]:
+                if not found[3].endswith("/"):
+                    ends = (m.end() for m in RAW_END[tag].finditer(html, at) if not m[0].startswith("<!--"))
+                    at = next(ends, len(html))
+                continue
+            if tag in INLINE:
+                if tag == "a":
+                    in_link = not found[1]
+                continue
+            end_block()
+            if found[1]:
+                if open_tags[tag]:
+                    while open_elements[-1].tag != tag:
+                        close()
                     close()
-                break
-            if open_elements[k].tag in CONTAINERS:
-                break
-        attributes = [(a[0].lower(), next(filter(None, a[1:]), "")) for a in ATTRIBUTE.findall(found[3])]
-        elements.append(Element(tag, open_elements[-1], attributes, len(blocks)))
-        open_elements.append(elements[-1])
-    line.append(html[at:])
-    end_block()
-    while len(open_elements) > 1:
-        close()
-    judge(elements)
-    in_article = [0, *accumulate(element.article for _, element in blocks)]
-    return ([(text, element.furniture, element.article) for text, element in blocks],
-            [s for s in subtrees if in_article[s[1]] == in_article[s[2]]])
-
-
-def main_text(html: str, template: set[int]) -> str:
-    """Text that is left after deleting the template's subtrees and declared furniture."""
-    blocks, subtrees = page_elements(html)
-    deleted = {k for digest, first, end in subtrees if digest in template for k in range(first, end)}
-    left = [b for k, b in enumerate(blocks) if k not in deleted and not b[1]]
-    marked = any(article for _, _, article in left)
-    return " ".join(text for text, _, article in left if article or not marked)
-
-
-def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
-    """For each page (``page_id``) the hashes of its subtrees that its host repeats.
+                continue
+            if tag in VOID:
+                continue
+            closes = CLOSES.get(tag, set()) | {"p"}
+            for k in range(len(open_elements) - 1 if any(open_tags[t] for t in closes) else 0, 0, -1):
+                if open_elements[k].tag in closes:
+                    while len(open_elements) > k:
+                        close()
+                    break
+                if open_elements[k].tag in CONTAINERS:
+                    break
+            attributes = {a[0].lower(): a[1] or a[2] or a[3] for a in reversed(ATTRIBUTE.findall(found[3]))
+                          if a[0].lower() in NAMES} if found[3] else {}
+            elements.append(Element(tag, open_elements[-1], attributes, len(self._texts)))
+            open_elements.append(elements[-1])
+            open_tags[tag] += 1
+        line.append(html[at:])
+        end_block()
+        while len(open_elements) > 1:
+            close()
+        judge(elements)
 
-    A subtree belongs to the template if it occurs on at least ``least_pages`` pages of the
-    host and on ``least_share`` of them.  Pages with the same text beside declared furniture count
-    as one, or else the story of a page with many copies would look like a template.
-    """
+
+PARSED = ("page_id long, url string, host string, content long, hashes array<long>, blocks array<string>, "
+          "spans array<struct<hash:long,first:int,end:int>>")
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Pages as in :class:`Page`, with their ``host`` and a hash ``content`` of their main text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("end", pa.int32())])
         for batch in batches:
-            contents, hashes = [], []
-            for html in batch.column("html"):
-                blocks, subtrees = page_elements(html.as_py() or "")
-                text = " ".join(block for block, furniture, _ in blocks if not furniture).encode("utf-8", "replace")
-                contents.append(int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), signed=True))
-                hashes.append(sorted({s[0] for s in subtrees}))
+            parsed = [Page(html.as_py() or "") for html in batch.column("html")]
+            contents = [xxhash.xxh64_intdigest("\0".join(p.blocks).encode("utf-8", "replace")) >> 1 for p in parsed]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(contents, pa.int64()), pa.array(hashes, pa.list_(pa.int64()))],
-                names=["page_id", "host", "content", "hashes"])
+                [*batch.columns[:3], pa.array(contents, pa.int64()), pa.array([sorted(p.hashes) for p in parsed], pa.list_(pa.int64())),
+                 pa.array([p.blocks for p in parsed], pa.list_(pa.string())),
+                 pa.array([[dict(zip(("hash", "first", "end"), s)) for s in p.spans] for p in parsed], pa.list_(span))],
+                names=["page_id", "url", "host", "content", "hashes", "blocks", "spans"])
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
-    parsed, _ = materialize(pages.select(F.col("page_id").cast("long"), host.alias("host"), "html")
-                            .mapInArrow(run, "page_id long, host string, content long, hashes array<long>"), "page_subtrees")
+    return pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html").mapInArrow(run, PARSED)
+
+
+def site_templates(parsed: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+    """For each ``host`` the hashes of subtrees that its pages repeat, as a list ``template``.
+
+    A subtree belongs to the template if it occurs on at least ``least_pages`` pages of the
+    host and on ``least_share`` of them, so the list cannot grow with the host.  Pages with the
+    same main text count as one, or else the story of a page with many copies would look like
+    a template.
+    """
     different = parsed.groupBy("host", "content").agg(F.min("hashes").alias("hashes"))
-    subtrees = parsed.select("page_id", "host", F.explode("hashes").alias("hash"))
     totals = different.groupBy("host").agg(F.count("*").alias("host_pages"))
-    repeated = (different.select("host", F.explode("hashes").alias("hash"))
-                .groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages)
-                .join(totals, "host").filter(F.col("n") >= F.col("host_pages") * least_share).select("host", "hash"))
-    return subtrees.join(repeated, ["host", "hash"]).groupBy("page_id").agg(F.collect_set("hash").alias("template"))
+    return (different.select("host", F.explode("hashes").alias("hash"))
+            .groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages)
+            .join(totals, "host").filter(F.col("n") >= F.col("host_pages") * least_share)
+            .groupBy("host").agg(F.collect_set("hash").alias("template")))
 
 
 def extract_pages(pages: DataFrame, **options) -> DataFrame:
@@ -220,22 +259,20 @@ def extract_pages(pages: DataFrame, **options) -> DataFrame:
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored, whatever
     their names.  Returns one row per input row: ``page_id``, ``url``, ``text`` (blocks in
     page order, joined by one space) and ``n_chars``.  A NULL or empty page has an empty text,
-    pages with a NULL or unreadable address share one host, and rows that share an id share the
-    template.  An empty table gives an empty result.
+    pages with a NULL or unreadable address share one host, and repeated rows and ids are
+    extracted each for itself.  An empty table gives an empty result.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [main_text(h.as_py() or "", set(t.as_py() or ()))
-                     for h, t in zip(batch.column("html"), batch.column("template"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string()),
-                                              pa.array(map(len, texts), pa.int64())],
-                                             names=["page_id", "url", "text", "n_chars"])
-
-    templates = site_templates(pages, **options).withColumnRenamed("page_id", "_page")
-    return (pages.select(F.col("page_id").cast("long"), "url", "html")
-            .join(templates, F.col("page_id") == F.col("_page"), "left").select("page_id", "url", "html", "template")
-            .mapInArrow(run, "page_id long, url string, text string, n_chars long"))
+    parsed, _ = materialize(parse_pages(pages), "parsed_pages")
+    # a host may have very many pages: they are split over tasks, each with the host's short list
+    part = F.pmod(F.xxhash64("page_id", "content"), F.lit(SPLITS)).cast("int")
+    templates = site_templates(parsed, **options).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    repeated = F.filter("spans", lambda s: F.array_contains("template", s["hash"]))
+    left = F.filter("blocks", lambda _, at: ~F.exists("repeated", lambda s: (s["first"] <= at) & (at < s["end"])))
+    return (parsed.select("page_id", "url", "host", "blocks", "spans", part.alias("part"))
+            .join(templates, ["host", "part"], "left")
+            .withColumn("repeated", F.coalesce(repeated, F.array().cast("array<struct<hash:long,first:int,end:int>>")))
+            .select("page_id", "url", F.array_join(left, " ").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
 
 
 def pages_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -18,21 +19,25 @@ def page(body, host="a.example", number=0):
 PAGE_SCHEMA = "page_id long, url string, html string"
 
 
+def main_text(html):
+    return " ".join(templates.Page(html).blocks)
+
+
 def test_declared_furniture_and_markup_are_left_out():
     html = """<!DOCTYPE html><head><title>T</title><style>p{}</style><script>var t="</p>"</script></head><body>
     <header>Site</header><nav><ul><li><a href=x>Menu</a></ul></nav><div class="cookie-notice">We use cookies</div>
     <main><header><h1>T&eacute;l &amp;amp;</h1></header><p>one <b>tw</b>o<br>three<!-- no --><p title="a > b">four
     five<ul><li>six<li>seven</ul><form>Name <input></form><section class="comments"><p>Nice!</section></main>
     <aside>Related</aside><footer>&copy; 2020</footer>"""
-    assert templates.main_text(html, set()) == "Tél &amp; one two three four five six seven"
+    assert main_text(html) == "Tél &amp; one two three four five six seven"
 
 
 @pytest.mark.parametrize("raw", [
     "<script>for(i=0;i<n;i++)f(i)</script>", "<SCRIPT>if (a<b) t = '<!--'</Script >", "<style>/* <b */</style>",
     "<title>a <b</title>", "<svg><!-- </svg> --><text>x</text></svg>", "<script>t = '</scripts>'; a<b</script\n>"])
 def test_text_goes_on_behind_the_end_of_a_script(raw):
-    assert templates.main_text(f"<p>one{raw}<p>two</p><script>0</script><p>three", set()) == "one two three"
-    assert templates.main_text(f"<p>one{raw[:-10]}", set()) == "one"
+    assert main_text(f"<p>one{raw}<p>two</p><script>0</script><p>three") == "one two three"
+    assert main_text(f"<p>one{raw[:-10]}") == "one"
 
 
 @pytest.mark.parametrize("html", [
@@ -45,7 +50,31 @@ def test_text_goes_on_behind_the_end_of_a_script(raw):
     "<article>one<p>two<div class=comments><article>x</article></div></article>",
     "<article>one<p>two</article><div id=comments><article class='comment-body'>x</article></div>"])
 def test_names_do_not_delete_what_holds_the_article(html):
-    assert templates.main_text(html, set()) == "one two"
+    assert main_text(html) == "one two"
+
+
+@pytest.mark.parametrize("html", [
+    "<article><div class='elementor-widget'><p>one</p></div><p>two</article>",
+    "<div class='elementor-widget-container'><p>one</p></div><div id=social-history>two</div><div class='ad-300x250'>x</div>",
+    "<p title=Bob's>one</p><p class=it's>two</p>", '<p title = "a > b" x=y"z>one<p data-x=\'>\'>two</p>', "<!-->one<!--->two<!-- x --!>",
+    "one</ x>two", "<p class='a' class='ad'>one<p>two"])
+def test_odd_markup_keeps_the_text(html):
+    assert main_text(html) == "one two" or main_text(html) == "onetwo"
+
+
+@pytest.mark.parametrize("piece", ["1 <a 2 ", "<p title=\"x' ", "<p a='", "<!-- ", "<a href=\"x\"", "<div>", "<svg>", "</p x=", "<b =\"", "<x>", "<x></y>", "<td><x></td>", "<li><div><x><p>"])
+def test_unclosed_markup_takes_linear_time(piece):
+    start = time.perf_counter()
+    templates.Page(piece * (1_000_000 // len(piece)) + "it's")
+    assert time.perf_counter() - start < 5
+
+
+def test_recurring_link_boxes_leave_articles_and_recurring_prose_stays(spark):
+    body = ("<article><p>Story {i}</p><div><a href=/a>Mail</a> <a href=/b>Print</a></div><div><p>The same long warning</p></div>"
+            "<ul><li><a href=/{i}>Source {i}</a></ul></article>")
+    pages = [page(body.format(i=i), number=i) for i in range(12)]
+    found = {r.page_id: r.text for r in templates.extract_pages(spark.createDataFrame(pages, PAGE_SCHEMA)).collect()}
+    assert found == {i: f"Story {i} The same long warning Source {i}" for i in range(12)}
 
 
 def test_repeated_subtrees_go_and_single_ones_stay(spark):
