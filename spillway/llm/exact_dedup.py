@@ -1,7 +1,7 @@
 """Exact dedup of documents by a tree-merge of sorted digest runs.
 
 Every stored partition of digests is a *run*: sorted by digest and collapsed to one row per
-text, with the smallest document id and the number of copies.  In each round groups of
+text, with the row of the smallest document id and the number of copies.  In each round groups of
 ``fan_in`` runs exchange their rows by digest and are merged into one longer run, so after
 log(runs) rounds a single logical run, spread over the cluster by digest, is left.  A task
 never sees more than ``fan_in`` rows of one text, however many copies it has.
@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spillway.llm.running import with_row_keys
 from spillway.session import materialize, read_table_parquet
 
 TEXT_KEY = ["digest", "n_bytes", "checksum"]
-RUN_SCHEMA = "run long, digest binary, n_bytes long, checksum long, keep_id long, group_size long"
+RUN_SCHEMA = "run long, digest binary, n_bytes long, checksum long, keep_id long, keep_row long, group_size long"
 
 
 def normalised_text(column: str = "text"):
@@ -32,9 +33,9 @@ def normalised_text(column: str = "text"):
 
 
 def document_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the values that identify its normalised text, and the run it belongs to."""
-    return (docs.select("doc_id", normalised_text().alias("normalised"))
-            .select("doc_id", F.unhex(F.sha2("normalised", 256)).alias("digest"),
+    """``row``, ``doc_id``, the values that identify its normalised text, and the run it belongs to."""
+    return (docs.select("row", "doc_id", normalised_text().alias("normalised"))
+            .select("row", "doc_id", F.unhex(F.sha2("normalised", 256)).alias("digest"),
                     F.octet_length("normalised").cast("long").alias("n_bytes"),
                     F.xxhash64("normalised").alias("checksum"),
                     F.spark_partition_id().cast("long").alias("run")))
@@ -69,14 +70,14 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _sorted_run(rows: DataFrame) -> DataFrame:
     """Sort each partition by run and text and collapse equal texts."""
-    return (rows.select("run", *TEXT_KEY, "keep_id", "group_size")
-            .sortWithinPartitions("run", *TEXT_KEY, F.col("keep_id").asc_nulls_last())
+    return (rows.select("run", *TEXT_KEY, "keep_id", "keep_row", "group_size")
+            .sortWithinPartitions("run", *TEXT_KEY, F.col("keep_id").asc_nulls_last(), "keep_row")
             .mapInArrow(_collapse, RUN_SCHEMA))
 
 
 def merge_runs(digests: DataFrame, fan_in: int = 16) -> DataFrame:
-    """One row per distinct text: its key, smallest id ``keep_id`` and number of copies."""
-    runs = _sorted_run(digests.select("run", *TEXT_KEY, F.col("doc_id").alias("keep_id"),
+    """One row per distinct text: its key, smallest id ``keep_id`` with its row, and number of copies."""
+    runs = _sorted_run(digests.select("run", *TEXT_KEY, F.col("doc_id").alias("keep_id"), F.col("row").alias("keep_row"),
                                       F.lit(1).cast("long").alias("group_size")))
     left = (digests.agg(F.max("run")).first()[0] or 0) + 1
     while True:
@@ -87,27 +88,34 @@ def merge_runs(digests: DataFrame, fan_in: int = 16) -> DataFrame:
             return runs.drop("run")
 
 
+def _decisions(docs: DataFrame, fan_in: int) -> DataFrame:
+    digests, _ = materialize(document_digests(docs), "text_digests")
+    return (digests.join(merge_runs(digests, fan_in), TEXT_KEY)
+            .select("row", "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
+                    F.lower(F.hex("digest")).alias("text_sha256")))
+
+
 def exact_duplicates(docs: DataFrame, fan_in: int = 16) -> DataFrame:
     """Group documents whose texts are equal up to white space.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, whatever their names.
     Returns one row per input row: ``doc_id``, ``keep_id`` (smallest id with that text),
     ``group_size``, ``kept`` (is it that row) and ``text_sha256``.  NULL and empty texts are
-    one group.  A NULL id is never the smallest unless the group has no other, rows that
-    share an id share the decision, and an empty table gives an empty result.
+    one group.  A NULL id is never the smallest unless the group has no other.  Exactly one row
+    of a group is kept, also where rows share an id, and an empty table gives an empty result.
     """
-    digests, _ = materialize(document_digests(docs), "text_digests")
-    return (digests.join(merge_runs(digests, fan_in), TEXT_KEY)
-            .select("doc_id", "keep_id", "group_size",
-                    F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-                    F.lower(F.hex("digest")).alias("text_sha256")))
+    return _decisions(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), fan_in).drop("row")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, without later copies of a text."""
-    dropped = (exact_duplicates(docs).filter(~F.col("kept"))
-               .select(F.col("doc_id").alias("_dropped_id")))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped_id"]), "left_anti")
+    """The rows of ``docs``, all columns, without later copies of a text.
+
+    One row of each group of equal texts stays, that with the smallest id.  NULL ids and rows
+    that share an id are judged each by its own text; an empty table stays empty.
+    """
+    keyed = with_row_keys(docs)
+    dropped = _decisions(keyed.select("row", "doc.doc_id", "doc.text"), fan_in=16).filter(~F.col("kept")).select("row")
+    return keyed.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def documents_exact_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spillway.llm.running import running_total
+from spillway.llm.running import running_total, with_row_keys
 from spillway.session import materialize, read_table_parquet
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -69,8 +69,8 @@ def _draws(sources: DataFrame, shards: int, seed: int) -> DataFrame:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words (0 for a NULL text)."""
-    return docs.select(F.col("doc_id").cast("long"), "source",
+    """``row``, ``doc_id``, ``source`` and ``size``, the number of words (0 for a NULL text)."""
+    return docs.select("row", F.col("doc_id").cast("long"), "source",
                        F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
 
 
@@ -79,7 +79,7 @@ def mix(sizes: DataFrame, block_words: int = 128, shards: int = 256, seed: int =
     """Draw the mix of stored document sizes.
 
     Returns ``(parts, sources)``.  ``parts`` has one row for each run of words that the mix
-    takes from a document: ``doc_id``, ``first_word`` and ``words`` in the document, the
+    takes from a document: its ``row``, ``first_word`` and ``words`` in the document, the
     output ``shard``, its ``slot`` in the source, and ``turn``, which counts how often the
     words were taken before.  ``sources`` has the targets.
     """
@@ -90,21 +90,21 @@ def mix(sizes: DataFrame, block_words: int = 128, shards: int = 256, seed: int =
         .withColumn("draws", F.when(F.col("blocks") > 0, F.round(
             F.col("target") * F.col("blocks") / F.col("source_size")).cast("long")).otherwise(0)), "mix_sources")
     numbered = sizes.join(sources.select(F.col("source").alias("_source"), "source_no"),
-                          sizes["source"].eqNullSafe(F.col("_source"))).select("source_no", "doc_id", "size")
+                          sizes["source"].eqNullSafe(F.col("_source"))).select("source_no", "row", "doc_id", "size")
     placed, _ = materialize(numbered.filter("size > 0"), "mix_documents")
     start, end = F.col("before"), F.col("before") + F.col("size")
-    pieces = (running_total(placed, ["source_no"], ["doc_id", "size"], F.col("size"), "before")
+    pieces = (running_total(placed, ["source_no"], ["doc_id", "size"], F.col("size"), "before", ties="row")
               .withColumn("block", F.explode(F.sequence(F.floor(start / block_words), F.floor((end - 1) / block_words))))
               .withColumn("first_word", F.greatest(F.col("block") * block_words - start, F.lit(0)))
               .withColumn("words", F.least((F.col("block") + 1) * block_words - start, F.col("size")) - F.col("first_word"))
-              .select("source_no", "block", "doc_id", "first_word", "words"))
+              .select("source_no", "block", "row", "first_word", "words"))
     turns, _ = materialize(_block_turns(sources, seed), "mix_blocks")
     shuffled = running_total(turns, ["source_no", "turn"], ["shuffle", "block"], F.lit(1).cast("long"), "index")
     # the draws come from a few source rows, which Spark would take for a small table to broadcast
     drawn = (_draws(sources, shards, seed).hint("merge").join(shuffled.hint("merge"), ["source_no", "turn", "index"])
              .select("source_no", "block", "shard", "slot", "turn"))
     return (pieces.hint("merge").join(drawn.hint("merge"), ["source_no", "block"])
-            .select("doc_id", "first_word", "words", "shard", "slot", "turn")), sources
+            .select("row", "first_word", "words", "shard", "slot", "turn")), sources
 
 
 def _block_turns(sources: DataFrame, seed: int) -> DataFrame:
@@ -126,39 +126,45 @@ def mixed_sizes(docs: DataFrame, **options) -> DataFrame:
     their names.  Returns one row per document: ``doc_id``, ``size`` in words, ``source_size``,
     ``target`` of its source, and ``taken``, the words taken with repeats.  A NULL source is a
     source of its own, a NULL or empty text has size 0 and is never taken, rows that share an
-    id are one document for ``taken``, and an empty table gives an empty result.
+    id or have none are documents of their own, and an empty table gives an empty result.
     """
-    sizes, _ = materialize(document_sizes(docs), "document_sizes")
+    sizes, _ = materialize(document_sizes(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text")),
+                           "document_sizes")
     parts, sources = mix(sizes, **options)
-    taken = parts.groupBy(F.col("doc_id").alias("_id")).agg(F.sum("words").alias("_taken"))
+    taken = parts.groupBy("row").agg(F.sum("words").alias("_taken"))
     by_source = sources.select(F.col("source").alias("_source"), "source_size", "target")
     return (sizes.join(by_source, sizes["source"].eqNullSafe(F.col("_source")))
-            .join(taken, sizes["doc_id"].eqNullSafe(F.col("_id")), "left")
+            .join(taken, "row", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("_taken", F.lit(0)).alias("taken")))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents, with the columns of ``docs``.
 
-    A document appears once for every pass that takes words from it, with just those words.
-    Where a pass takes all of them the text is left as it is.  ``n_chars``, if there is such a
-    column, is counted anew.
+    Each passage that a pass over the source takes in one piece is a row, so no text joins words
+    that never stood together.  Where a pass takes a document whole, its text is left as it is.
+    ``n_chars``, if there is such a column, is counted anew.  Rows that share an id or have none
+    are documents of their own; texts without words are never taken.
     """
-    sizes, _ = materialize(document_sizes(docs), "document_sizes")
+    keyed = with_row_keys(docs)
+    sizes, _ = materialize(document_sizes(keyed.select("row", "doc.doc_id", "doc.source", "doc.text")), "document_sizes")
     parts, _ = mix(sizes, **options)
-    spans = (parts.groupBy(F.col("doc_id").alias("_id"), "turn")
-             .agg(F.sum("words").alias("_words"), F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_spans")))
-    # the row travels as one struct, so that no column of it can clash with the spans'
-    mixed = (docs.select(F.col("doc_id").alias("_id"), F.struct("*").alias("_doc")).join(spans, "_id")
-             .withColumn("_all", F.regexp_extract_all("_doc.text", F.lit(f"({WORD})"))))
-    chosen = F.flatten(F.transform("_spans", lambda s: F.slice(F.col("_all"), (s["first_word"] + 1).cast("int"),
-                                                               s["words"].cast("int"))))
-    text = F.when(F.size("_all") == F.col("_words"), F.col("_doc.text")).otherwise(F.array_join(chosen, " "))
-    mixed = mixed.select("_doc", text.alias("_text"))
-    new = {"text": F.col("_text")}
+    # parts that follow each other without a gap are as far from the words taken before them
+    before = Window.partitionBy("row", "turn").orderBy("first_word").rowsBetween(Window.unboundedPreceding, -1)
+    passages = (parts.withColumn("apart", F.col("first_word") - F.coalesce(F.sum("words").over(before), F.lit(0)))
+                .groupBy("row", "turn", "apart").agg(F.min("first_word").alias("first_word"), F.sum("words").alias("words"))
+                .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("turn", "first_word", "words"))).alias("passages")))
+    mixed = keyed.join(passages, "row").withColumn("all", F.regexp_extract_all("doc.text", F.lit(f"({WORD})")))
+
+    def text(p):
+        words = F.slice("all", (p["first_word"] + 1).cast("int"), p["words"].cast("int"))
+        return F.when(p["words"] == F.size("all"), F.col("doc.text")).otherwise(F.array_join(words, " "))
+
+    mixed = mixed.select("doc", F.explode(F.transform("passages", text)).alias("passage"))
+    new = {"text": F.col("passage")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.length("_text").cast(docs.schema["n_chars"].dataType)
-    return mixed.select(*[new.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns])
+        new["n_chars"] = F.length("passage").cast(docs.schema["n_chars"].dataType)
+    return mixed.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def documents_mixed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -171,10 +171,20 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(rows))
     found = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
              .join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))  # at most `rows` ids and labels
-             .select("doc_id", "text", "_label").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+             .select("doc_id", "text", "_label")
+             .orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text").limit(rows)  # an id may be on very many rows
+             .toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
     return train(found["text"].to_pylist(), found["_label"].to_numpy().astype(float))
 
 
+def _scores(texts: pa.ChunkedArray | pa.Array, machine: FactorisationMachine) -> np.ndarray:
+    scores = []
+    for at in range(0, len(texts), 256):
+        margin, _ = machine.margins(*_joined([features(t.as_py() or b"") for t in texts.slice(at, 256).cast(pa.binary())]))
+        scores.append(1 / (1 + np.exp(-np.clip(margin, -60, 60))))
+    return np.concatenate(scores or [np.zeros(0)])
+
+
 def score_quality(docs: DataFrame, machine: FactorisationMachine, threshold: float = THRESHOLD) -> DataFrame:
     """Score documents with a trained machine.
 
@@ -186,25 +196,28 @@ def score_quality(docs: DataFrame, machine: FactorisationMachine, threshold: flo
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = shared.value
         for batch in batches:
-            for part in (batch.slice(at, 256) for at in range(0, batch.num_rows, 256)):
-                rows = [features(t.as_py() or b"") for t in part.column("text").cast(pa.binary())]
-                margin, _ = machine.margins(*_joined(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(margin, -60, 60))))],
-                    names=["doc_id", "score"])
+            scores = pa.array(_scores(batch.column("text"), shared.value))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], names=["doc_id", "score"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted")))
 
 
-def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, that the classifier does not reject."""
-    rejected = (score_quality(docs, fit_quality(docs, labels)).filter("predicted = 0")
-                .select(F.col("doc_id").alias("_rejected_id")))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_rejected_id"]), "left_anti")
+def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, all columns, that the classifier does not reject.
+
+    Each row is judged by its own text as it passes, so NULL ids and rows that share an id
+    don't matter; an empty table stays empty.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column("text"), shared.value) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def documents_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

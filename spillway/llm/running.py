@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from spillway.session import materialize
 
 
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """Store the rows as one column ``doc``, whatever their names, beside a unique number ``row``.
+
+    Decisions about rows are joined back by that number, as ids may be NULL or repeat.
+    """
+    return materialize(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "keyed_rows")[0]
+
+
 def running_total(df: DataFrame, keys: list[str], order: list[str], value, name: str,
-                  rows_per_task: int = 2_000) -> DataFrame:
+                  rows_per_task: int = 2_000, ties: str | None = None) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same ``keys``.
 
     With ``value`` 1 this is a row number from 0.  The order inside a group is pseudorandom
-    but fixed by the ``order`` columns.  A group is dealt out to as many buckets of about
+    but fixed by the ``order`` columns; rows that are equal in them follow by ``ties``.  A group is dealt out to as many buckets of about
     ``rows_per_task`` rows as it needs; each bucket is summed on its own and then shifted by the
     total of the buckets before it, so a group with a third of all rows never meets in one task.
     ``keys`` must not be NULL.  ``df`` is read twice: pass a stored table.
@@ -21,7 +29,7 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], value, name:
     groups = df.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_buckets"))
     dealt = (df.join(groups, keys).withColumn("_bucket", F.pmod(F.xxhash64(*order), F.col("_buckets")))
              .withColumn("_value", value).drop("_buckets"))
-    before = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys, "_bucket").orderBy(*order, *([ties] if ties else [])).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (dealt.groupBy(*keys, "_bucket").agg(F.sum("_value").alias("_total"))
               .withColumn("_shift", F.coalesce(F.sum("_total").over(earlier), F.lit(0))).drop("_total"))

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spillway.llm.running import with_row_keys
 from spillway.operators.components import connected_components
 from spillway.session import materialize, read_table_parquet
 
@@ -49,16 +50,16 @@ def fingerprint(text: str | None, shingle: int = 4, seed: int = 42) -> int:
 
 
 def document_fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42) -> DataFrame:
-    """``doc_id`` and its fingerprint ``print`` (the 64 bits as a signed long)."""
+    """``row``, ``doc_id`` and the fingerprint ``print`` (the 64 bits as a signed long)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle, seed) for t in batch.column("text")],
                               dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(prints.view(np.int64))], names=["doc_id", "print"])
+                [*batch.columns[:2], pa.array(prints.view(np.int64))], names=["row", "doc_id", "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, print long")
+    return docs.select("row", F.col("doc_id").cast("long"), "text").mapInArrow(run, "row long, doc_id long, print long")
 
 
 def differing(plane: np.ndarray, own: np.ndarray, rows: np.ndarray, blocks: np.ndarray) -> np.ndarray:
@@ -187,31 +188,43 @@ def near_links(prints: DataFrame, radius: int = 4, tile: int = 1024) -> DataFram
     return tiles.mapInArrow(compare, "src long, dst long").distinct()
 
 
+def _decisions(docs: DataFrame, shingle: int, radius: int, seed: int) -> DataFrame:
+    prints, _ = materialize(document_fingerprints(docs, shingle, seed), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row"))
+    distinct, _ = materialize(prints.groupBy("print").agg(first.alias("first")), "distinct_prints")
+    labels = connected_components(near_links(distinct, radius)).withColumnRenamed("vertex", "print")
+    members = distinct.join(labels, "print", "left").withColumn("label", F.coalesce("label", "print"))
+    smallest = members.groupBy("label").agg(F.min("first").alias("component"))
+    components = members.join(smallest, "label").select("print", "component")
+    return (prints.join(components, "print")
+            .select("row", "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
+                    F.col("component.doc_id").alias("component_id"), (F.col("row") == F.col("component.row")).alias("kept")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4, seed: int = 42) -> DataFrame:
     """Group documents connected by fingerprints that differ in at most ``radius`` bits.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored, whatever their names.
-    Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hexadecimal digits) and
-    ``component_id``, the smallest id the document is connected to.  Documents without words
+    Returns one row per input row: ``doc_id``, ``fingerprint`` (16 hexadecimal digits),
+    ``component_id``, the smallest id the document is connected to, and ``kept``, true for one
+    row of each component, that with the smallest id.  Documents without words
     have fingerprint zero and link like any other; a text of fewer than ``shingle`` words is
     one shingle.  NULL ids never name a component that has another id; an empty table gives
     an empty result.
     """
-    prints, _ = materialize(document_fingerprints(docs, shingle, seed), "fingerprints")
-    distinct, _ = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct_prints")
-    labels = connected_components(near_links(distinct, radius)).withColumnRenamed("vertex", "print")
-    members = distinct.join(labels, "print", "left").withColumn("label", F.coalesce("label", "print"))
-    smallest = members.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    components = members.join(smallest, "label").select("print", "component_id")
-    return (prints.join(components, "print")
-            .select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    return _decisions(rows, shingle, radius, seed).drop("row")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, with one document of each near-duplicate group."""
-    dropped = (near_duplicates(docs).filter("component_id != doc_id")
-               .select(F.col("doc_id").alias("_dropped_id")))
-    return docs.join(dropped, docs["doc_id"] == dropped["_dropped_id"], "left_anti")
+    """The rows of ``docs``, all columns, with one document of each near-duplicate group.
+
+    NULL ids and rows that share an id are judged each by its own text; texts without words are
+    one group; an empty table stays empty.
+    """
+    keyed = with_row_keys(docs)
+    dropped = _decisions(keyed.select("row", "doc.doc_id", "doc.text"), 4, 4, 42).filter(~F.col("kept")).select("row")
+    return keyed.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def documents_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
