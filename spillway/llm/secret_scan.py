@@ -9,13 +9,16 @@ is decoded in the stretches between such words.
 
 The field learns from a bounded sample of documents (``TRAINING_DOCUMENTS``), in which the
 known patterns say what is a secret.  It sees shapes and context, not the patterns, and so
-also tags tokens of other forms in the same surroundings.
+also tags tokens of other forms in the same surroundings.  Private keys, whose lines are one
+secret of many words, are too rare to learn from: made-up ones are put into some of the texts.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 import zlib
 from array import array
 from bisect import bisect_right
@@ -38,10 +41,12 @@ KINDS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
+PRIVATE_KEY = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[^-]+-----END [A-Z ]{0,40}PRIVATE KEY-----")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 FOUND = "crf"
 
 TRAINING_DOCUMENTS = 6_000
+MADE_UP_KEYS = 100
 #: Words between two outside ones at which training cuts the chain.
 TRAINING_WORDS = 32
 #: Words in each step of training; the steps take turns through all of them.
@@ -208,27 +213,46 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return (top + np.log(np.exp(x - top).sum(axis=axis, keepdims=True))).squeeze(axis)
 
 
-def _secret_words(text: str) -> list[int]:
-    """Which words of the text are known secrets."""
+def _secret_tags(text: str) -> dict[int, int]:
+    """Which words of the text are known secrets: the first word of each begins it, others are inside."""
     secrets = [m.span(group) for m, _, group in _known_matches(text)]
+    if "PRIVATE KEY" in text:
+        secrets += [m.span() for m in PRIVATE_KEY.finditer(text)]
     if not secrets:
-        return []
+        return {}
     spans = [(w.start() + start, w.start() + end) for w in WORD.finditer(text) for start, end in [_core(w[0])]]
     ends = [end for _, end in spans]
-    found = set()
+    tags: dict[int, int] = {}
     for start, end in secrets:
-        k = bisect_right(ends, start)
+        first = k = bisect_right(ends, start)
         while k < len(spans) and spans[k][0] < end:
-            found.add(k)
+            tags[k] = BEGIN if k == first else INSIDE
             k += 1
-    return sorted(found)
+    return tags
+
+
+def with_private_keys(texts: list[str], keys: int = MADE_UP_KEYS) -> list[str]:
+    """The texts, the first ``keys`` of them each with a private key between two words.
+
+    The keys are made up of random characters and open nothing.
+    """
+    draw = random.Random(0)
+    characters = string.ascii_letters + string.digits + "+/"
+    changed = []
+    for text in texts[:keys]:
+        kind = draw.choice(["RSA ", "EC ", "OPENSSH ", "ENCRYPTED ", ""])
+        lines = ["".join(draw.choices(characters, k=64)) for _ in range(draw.randint(2, 26))]
+        lines.append("".join(draw.choices(characters, k=draw.randint(4, 60))) + "=" * draw.randint(0, 2))
+        words = [m.start() for m in WORD.finditer(text)] or [0]
+        at = draw.choice(words)
+        changed.append("\n".join([text[:at], f"-----BEGIN {kind}PRIVATE KEY-----", *lines, f"-----END {kind}PRIVATE KEY-----", text[at:]]))
+    return changed + texts[keys:]
 
 
 def train(texts: list[str], rounds: int = 200, rate: float = 0.05, decay: float = 1e-4) -> SecretField:
     """Maximise the likelihood of the known secrets' tags; the sums run forward and backward.
 
-    Known secrets have no white space, so each is one word.  The chain is cut at words that are
-    outside.  Every step takes all parts with a secret, and the others in turn, weighted to
+    The chain is cut at words that are outside.  Every step takes all parts with a secret, and the others in turn, weighted to
     stand for all of them.
     """
     weights, steps = np.zeros((FEATURE_BUCKETS, 3)), np.zeros((3, 3))
@@ -239,7 +263,8 @@ def train(texts: list[str], rounds: int = 200, rate: float = 0.05, decay: float
     own = vocabulary.table()[:, :OWN]
     tags = np.zeros(len(words), dtype=np.int8)
     for text, start in zip(texts, starts):
-        tags[[start + 1 + k for k in _secret_words(text)]] = BEGIN
+        for k, tag in _secret_tags(text).items():
+            tags[start + 1 + k] = tag
     if not tags.any():
         weights[:, OUTSIDE] = 1.0
         return SecretField(weights, steps + impossible)
@@ -352,8 +377,9 @@ def fit_secrets(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> SecretF
     ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents).withColumnRenamed("doc_id", "_id")
     sample = (docs.select("doc_id", "text").filter(F.col("text").isNotNull())
               .join(F.broadcast(ids.distinct()), F.col("doc_id") == F.col("_id"))  # at most `documents` ids
-              .select("doc_id", "text").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")]))
-    return train(sample["text"].to_pylist())
+              .select("doc_id", "text").orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text").limit(documents)
+              .toArrow())  # an id may be on very many rows
+    return train(with_private_keys(sample["text"].to_pylist()))
 
 
 def scan_secrets(docs: DataFrame, field: SecretField) -> DataFrame:
