@@ -27,7 +27,9 @@ LEAST_PAGES = 5
 LEAST_SHARE = 0.1
 #: Share of linked text from which a subtree in an article is a box of links.
 LINKS = 0.5
-#: Parts that the pages of a host are split into when its template is handed to them.
+#: Most bytes of templates that every worker gets; beyond, they are joined to the pages by host.
+SHARED_BYTES = 64 << 20
+#: Parts that the pages of a host are split into in that join.
 SPLITS = 32
 
 #: Comments, tags and declarations.  In a tag, a quote only opens a value behind an equals sign.
@@ -253,7 +255,18 @@ def site_templates(parsed: DataFrame, least_pages: int = LEAST_PAGES, least_shar
             .groupBy("host").agg(F.collect_set("hash").alias("template")))
 
 
-def extract_pages(pages: DataFrame, **options) -> DataFrame:
+def _with_templates(parsed: DataFrame, templates: DataFrame, shared_bytes: int) -> DataFrame:
+    """Add the ``template`` of its host to every page, without moving the pages if all templates are small."""
+    size = templates.agg(F.sum(F.size("template") * 8 + F.octet_length("host") + 64)).first()[0] or 0
+    if size <= shared_bytes:
+        return parsed.join(F.broadcast(templates), "host", "left")
+    # a host may have very many pages: they are split over tasks, each with the host's short list
+    part = F.pmod(F.xxhash64("page_id", "content"), F.lit(SPLITS)).cast("int")
+    spread = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    return parsed.withColumn("part", part).join(spread.hint("merge"), ["host", "part"], "left")
+
+
+def extract_pages(pages: DataFrame, shared_bytes: int = SHARED_BYTES, **options) -> DataFrame:
     """Main text of every page.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored, whatever
@@ -263,14 +276,11 @@ def extract_pages(pages: DataFrame, **options) -> DataFrame:
     extracted each for itself.  An empty table gives an empty result.
     """
     parsed, _ = materialize(parse_pages(pages), "parsed_pages")
-    # a host may have very many pages: they are split over tasks, each with the host's short list
-    part = F.pmod(F.xxhash64("page_id", "content"), F.lit(SPLITS)).cast("int")
-    templates = site_templates(parsed, **options).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    templates, _ = materialize(site_templates(parsed, **options), "site_templates")
+    found = _with_templates(parsed.select("page_id", "url", "host", "content", "blocks", "spans"), templates, shared_bytes)
     repeated = F.filter("spans", lambda s: F.array_contains("template", s["hash"]))
     left = F.filter("blocks", lambda _, at: ~F.exists("repeated", lambda s: (s["first"] <= at) & (at < s["end"])))
-    return (parsed.select("page_id", "url", "host", "blocks", "spans", part.alias("part"))
-            .join(templates, ["host", "part"], "left")
-            .withColumn("repeated", F.coalesce(repeated, F.array().cast("array<struct<hash:long,first:int,end:int>>")))
+    return (found.withColumn("repeated", F.coalesce(repeated, F.array().cast("array<struct<hash:long,first:int,end:int>>")))
             .select("page_id", "url", F.array_join(left, " ").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 

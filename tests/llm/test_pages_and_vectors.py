@@ -77,12 +77,13 @@ def test_recurring_link_boxes_leave_articles_and_recurring_prose_stays(spark):
     assert found == {i: f"Story {i} The same long warning Source {i}" for i in range(12)}
 
 
-def test_repeated_subtrees_go_and_single_ones_stay(spark):
+@pytest.mark.parametrize("shared", [templates.SHARED_BYTES, 0])
+def test_repeated_subtrees_go_and_single_ones_stay(spark, shared):
     bodies = [f"<div><span>Acme Inc.</span></div><div>Story number {i} <i>here</i></div><div>All rights reserved</div>" for i in range(8)]
     pages = [page(b, number=i) for i, b in enumerate(bodies)]
     pages += [page(bodies[0], host="b.example", number=20), page(None, number=21), page("", number=22), (23, None, "plain <p>text")]
     df = spark.createDataFrame([(*p, "x") for p in pages], f"{PAGE_SCHEMA}, template string")
-    found = {r.page_id: r.text for r in templates.extract_pages(df).collect()}
+    found = {r.page_id: r.text for r in templates.extract_pages(df, shared_bytes=shared).collect()}
     assert [found[i] for i in range(8)] == [f"Story number {i} here" for i in range(8)]
     assert found[20] == "Acme Inc. Story number 0 here All rights reserved"
     assert (found[21], found[22], found[23]) == ("", "", "plain text")
