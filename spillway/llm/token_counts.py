@@ -140,6 +140,22 @@ def _split_by_frequency(words: DataFrame, most: int) -> tuple[dict[bytes, int],
             words.filter(F.col("frequency") < at_least))
 
 
+class WordPieces(dict):
+    """For each word, the pieces of its frequent pre-tokens and the list of its rare ones; it remembers words."""
+
+    def __init__(self, pre_tokens: PreTokens, known: dict[bytes, int]):
+        self.pre_tokens, self.known = pre_tokens, known
+
+    def __missing__(self, word: bytes) -> tuple[int, list[bytes]]:
+        pieces = [(p, self.known.get(p)) for p in self.pre_tokens[word]]
+        found = sum(n for _, n in pieces if n is not None), [p for p, n in pieces if n is None]
+        if len(self) >= WORDS_HELD:
+            self.clear()
+        if len(word) < 100:
+            self[word] = found
+        return found
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT,
                  shared_bytes: int = SHARED_BYTES) -> DataFrame:
     """Bytes and tokens of every document.
@@ -159,8 +175,8 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row with the tokens of a document's frequent pre-tokens, and one for each rare one."""
-        known, number = lookup.value, count(TaskContext.get().partitionId() << 40)
-        pre_tokens = PreTokens(shared_json.value)
+        number = count(TaskContext.get().partitionId() << 40)
+        word_pieces = WordPieces(PreTokens(shared_json.value), lookup.value)
         for batch in batches:
             ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary())
             rows: list[tuple] = []
@@ -168,11 +184,10 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT,
                 row, data = next(number), text.as_py() or b""
                 tokens, others = 0, Counter()
                 for word, frequency in Counter(words_of(data)).items():
-                    for pre_token in pre_tokens[word]:
-                        if (pieces := known.get(pre_token)) is None:
-                            others[pre_token] += frequency
-                        else:
-                            tokens += pieces * frequency
+                    pieces, unknown = word_pieces[word]
+                    tokens += pieces * frequency
+                    for pre_token in unknown:
+                        others[pre_token] += frequency
                 rows += [(row, doc_id, len(data), None, tokens), *((row, None, None, *other) for other in others.items())]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
