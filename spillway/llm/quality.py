@@ -122,7 +122,7 @@ def _joined(rows: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 
 def train(texts: list[str], labels: np.ndarray, steps: int = 600, batch: int = 256, rate: float = 0.02,
-          decay: float = 1e-4, seed: int = 42) -> FactorisationMachine:
+          decay: float = 1e-6, seed: int = 42) -> FactorisationMachine:
     """Fit by Adam on the log loss, both classes weighing the same in total.
 
     Without labelled texts of both classes the score is the constant share of label 1, or
