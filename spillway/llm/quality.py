@@ -209,9 +209,13 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = T
     """The rows of ``docs``, all columns, that the classifier does not reject.
 
     Each row is judged by its own text as it passes, so NULL ids and rows that share an id
-    don't matter; an empty table stays empty.
+    don't matter; an empty table stays empty.  Without labels of both kinds there is nothing
+    to tell documents apart by, and all stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels))
+    machine = fit_quality(docs, labels)
+    if not machine.single.any():
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
