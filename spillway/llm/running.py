@@ -21,9 +21,10 @@ def running_total(df: DataFrame, keys: list[str], order: list[str], value, name:
     """Add ``name``: the sum of ``value`` over the earlier rows of the same ``keys``.
 
     With ``value`` 1 this is a row number from 0.  The order inside a group is pseudorandom
-    but fixed by the ``order`` columns; rows that are equal in them follow by ``ties``.  A group is dealt out to as many buckets of about
-    ``rows_per_task`` rows as it needs; each bucket is summed on its own and then shifted by the
-    total of the buckets before it, so a group with a third of all rows never meets in one task.
+    but fixed by the ``order`` columns; rows that are equal in them follow by ``ties``.  A group
+    is dealt out to as many buckets of about ``rows_per_task`` rows as it needs; each bucket is
+    summed on its own and then shifted by the total of the buckets before it, so a group with a
+    third of all rows never meets in one task.
     ``keys`` must not be NULL.  ``df`` is read twice: pass a stored table.
     """
     groups = df.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_buckets"))
