@@ -107,3 +107,10 @@ def test_similar_pairs_find_every_close_pair(spark):
     assert {p for p, j in exact.items() if j >= 0.9} <= set(got)
     high = [p for p, j in exact.items() if j >= 0.8]
     assert sum(1 for p in high if p in got) >= 0.9 * len(high)
+
+
+def test_proximity_join_broadcasts_neither_side(spark):
+    points = spark.createDataFrame([(1.0, 2.0, 100)], "latitude double, longitude double, t long")
+    pairs = proximity_join(points, points, 1.0, 1800)
+    assert pairs.count() == 1
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
