@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spillway.operators.components import connected_components
 from spillway.operators.geo import haversine_km, proximity_join
-from spillway.operators.similarity import similar_pairs
+from spillway.operators.similarity import _banded, similar_pairs
 
 
 def union_find(edges):
@@ -114,3 +114,18 @@ def test_proximity_join_broadcasts_neither_side(spark):
     pairs = proximity_join(points, points, 1.0, 1800)
     assert pairs.count() == 1
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_that_share_only_common_words_rarely_become_candidates(spark):
+    # made-up texts of 20 words, 8 of them the same everywhere: similarity 0.25
+    rows = [(i, [f"common{k}" for k in range(8)] + [f"own{i}_{k}" for k in range(12)]) for i in range(1000)]
+    banded = _banded(spark.createDataFrame(rows, "id long, w array<string>"), "id", "w", *similar_pairs.__defaults__[:2])
+    assert banded.groupBy("h").count().selectExpr("sum(count * (count - 1) / 2)").first()[0] < 500
+
+
+def test_similar_pairs_carry_columns_of_both_sides(spark):
+    text = [f"w{k}" for k in range(10)]
+    rows = [("c", text, "x"), ("a", text, None), ("b", text + ["more"], "z")]
+    pairs = similar_pairs(spark.createDataFrame(rows, "id string, w array<string>, who string"), "id", "w", 0.7, carry=["who"])
+    assert sorted((r.id_a, r.id_b, r.who_a, r.who_b) for r in pairs.collect()) == [
+        ("a", "b", None, "z"), ("a", "c", None, "x"), ("b", "c", "z", "x")]
