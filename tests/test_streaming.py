@@ -182,6 +182,16 @@ def test_score_stream_resumes_without_repeats(spark, tmp_dir):
     assert sorted(map(tuple, table.collect())) == [(1, "a", "b", 10), (2, "x", "y", 6), (3, "p", "q", 9)]
 
 
+def test_score_files_taken_together_are_applied_in_turn(spark, tmp_dir):
+    schema = pa.schema([("batch_id", pa.int64()), ("fname", pa.string()), ("lname", pa.string()), ("id", pa.int64()), ("score", pa.int32())])
+    for k in range(5):  # every file brings key 1 again, under the same batch number
+        rows = [{"batch_id": 1, "fname": "f", "lname": "l", "id": i, "score": k} for i in (1, 10 + k)]
+        land_parquet(f"{tmp_dir}/in", f"{9 - k}.parquet", pa.Table.from_pylist(rows, schema=schema))
+    table = stream_append(spark, f"{tmp_dir}/in", "parquet", f"{tmp_dir}/table", f"{tmp_dir}/ck")
+    assert sorted((r.id, r.score) for r in table.collect()) == [(1, 0), *((10 + k, k) for k in range(5))]
+    assert [d for d in os.listdir(f"{tmp_dir}/table") if d.startswith("_batch=")] == ["_batch=0"]
+
+
 def test_landing_merge_keeps_newest_version(spark, tmp_dir):
     landing, target, ck = f"{tmp_dir}/in", f"{tmp_dir}/table", f"{tmp_dir}/ck"
 
