@@ -1,76 +1,75 @@
 """Alerts for fires that flare up in places that had been quiet, from deliveries as they land.
 
-Each grid cell has its own state: when detections last arrived, the current flare-up, and which
-detections were seen lately, as deliveries overlap.  A timer forgets a cell once it has been quiet
-for so long that nothing in its state can matter any more.
+Two small tables are kept between batches: the state of each grid cell (when detections last
+arrived, and the current flare-up) and the detections seen lately, as deliveries overlap.  A row
+leaves them once it is so old that it can't matter any more.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spillway.plans.fire_feeds import DETECTION_KEY, acq_instant, grid_cell
+from spillway.session import materialize, path_exists, remove_created
 from spillway.sources.landing import read_landing
-from spillway.streaming.sinks import batch_log, latest_per_key, read_log, run_available
+from spillway.streaming.sinks import latest_per_key, read_log, run_available, write_batch
 
 HOUR = 3600 * 1_000_000
 #: Deliveries are expected in order of arrival; one may be this much behind another.
-DISORDER = "1 day"
+DISORDER = 24 * HOUR
 #: A detection dated ahead of its arrival is remembered for at most this long.
 MEMORY = 30 * 24 * HOUR
 
+CELL = ["cell_row", "cell_col"]
 ALERT = "cell_row int, cell_col int, started_us long, alerted_us long, detections long, frp_max double"
-STATE = ("last long, started long, alerted long, detections long, frp_max double, "
-         "seen array<long>, seen_until array<long>")
-
-
-class Cell:
-    """What is known of a cell.  Times are microseconds; None stands for never."""
-
-    def __init__(self, last=None, started=None, alerted=None, detections=0, frp_max=None, seen=(), seen_until=()):
-        self.last, self.started, self.alerted, self.detections, self.frp_max = last, started, alerted, detections, frp_max
-        self.seen = dict(zip(seen, seen_until))
-
-    def state(self) -> tuple:
-        return (self.last, self.started, self.alerted, self.detections, self.frp_max, list(self.seen), list(self.seen.values()))
-
-    def quiet_from(self, quiet: int) -> int:
-        """When the cell can be forgotten."""
-        return max([0 if self.last is None else self.last + quiet, *self.seen.values()]) + 1
-
-    def arrive(self, moment: int, frp: float | None, quiet: int, within: int) -> bool:
-        """Take in one detection; returns whether there is a new alert, or one of this very moment changed."""
-        if self.last is None or moment - self.last > quiet:
-            self.started, self.alerted, self.detections, self.frp_max = moment, None, 0, None
-        self.last = moment
-        rising = self.alerted is None and moment - self.started < within
-        if not rising and self.alerted != moment:
-            return False
-        self.detections += 1
-        self.frp_max = max((f for f in (self.frp_max, frp) if f is not None), default=None)
-        if self.detections > 1:
-            self.alerted = moment
-        return self.alerted is not None
-
-
-def _first_copies(parts: Iterator[pd.DataFrame]) -> list[tuple[int, int, int, float | None]]:
-    """Detections in order of arrival: moment, key, acquisition, and power in the first delivery."""
-    first: dict[int, tuple] = {}
-    for part in parts:
-        for key, moment, file, acquired, frp in zip(*(part[c].tolist() for c in ("key", "moment", "source_file", "acquired", "frp"))):
-            frp = None if frp != frp else frp
-            held = first.get(key)
-            if held is None or (moment, file) < held[:2]:
-                first[key] = (moment, file, acquired, frp)
-            elif (moment, file) == held[:2] and frp is not None and (held[3] is None or frp > held[3]):
-                first[key] = (*held[:3], frp)
-    return sorted((moment, key, acquired, frp) for key, (moment, _, acquired, frp) in first.items())
+#: Times are microseconds.
+CELLS = "cell_row int, cell_col int, last long, started long, alerted long, detections long, frp_max double"
+SEEN = "cell_row int, cell_col int, key long, until long"
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Each detection of a batch at its first arrival, with the largest power of that delivery."""
+    frp = F.when(~F.isnan("frp"), F.col("frp"))
+    first = F.min(F.struct("moment", "source_file", frp.isNull().alias("unknown"), (-frp).alias("minus"), "acquired")).alias("f")
+    return (rows.groupBy(*CELL, "key").agg(first)
+            .select(*CELL, "key", "f.moment", "f.acquired", (-F.col("f.minus")).alias("frp")))
+
+
+def flare_ups(cells: DataFrame, arrived: DataFrame, quiet: int, within: int) -> DataFrame:
+    """The flare-ups of each cell after new detections, numbered by ``flare``; 0 is the one known before.
+
+    Detections of one moment count together, so a busy cell has few rows to put in order.
+    ``changed`` tells whether there is a new alert, or one of this very moment changed.
+    """
+    known = cells.select(*CELL, F.col("last").alias("moment"), F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("frp"),
+                         F.struct("started", "alerted", "detections", "frp_max").alias("held"))
+    events = known.unionByName(arrived.groupBy(*CELL, "moment").agg(F.count("*").alias("n"), F.max("frp").alias("frp")),
+                               allowMissingColumns=True)
+    order = (F.col("held").isNull(), F.col("moment"))
+    cell = Window.partitionBy(*CELL).orderBy(*order)
+    gap = F.col("moment") - F.lag("moment").over(cell)
+    fresh = F.col("held").isNull() & F.coalesce(gap > quiet, F.lit(True))
+    so_far = Window.partitionBy(*CELL, "flare").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flares = (events.withColumn("fresh", fresh.cast("int")).withColumn("flare", F.sum("fresh").over(cell))
+              .withColumn("started", F.first(F.coalesce("held.started", "moment")).over(so_far))
+              .withColumn("before_alert", F.first("held.alerted").over(so_far))
+              .withColumn("earlier", F.sum(F.coalesce("held.detections", "n")).over(so_far) - F.col("n")))
+    rising = F.col("before_alert").isNull() & (F.col("moment") - F.col("started") < within) & (F.col("earlier") < 2)
+    counted = F.col("held").isNull() & F.coalesce(rising | (F.col("moment") == F.col("before_alert")), F.lit(False))
+    return (flares.withColumn("counted", counted).groupBy(*CELL, "flare")
+            .agg(F.max_by("moment", F.struct(*order)).alias("last"), F.min("started").alias("started"),
+                 F.max("before_alert").alias("before_alert"), F.max(F.when(F.col("counted"), F.col("moment"))).alias("newest"),
+                 F.sum(F.when(F.col("counted"), F.col("n")).otherwise(F.coalesce("held.detections", F.lit(0)))).alias("detections"),
+                 F.max(F.coalesce("held.frp_max", F.when(F.col("counted"), F.col("frp")))).alias("frp_max"))
+            .withColumn("alerted", F.coalesce("before_alert", F.when(F.col("detections") > 1, F.col("newest"))))
+            .withColumn("changed", F.col("newest").isNotNull() & F.col("alerted").isNotNull())
+            .drop("before_alert", "newest"))
 
 
 def stream_alerts(spark: SparkSession, folder: str, schema: T.StructType, target: str, checkpoint: str,
@@ -85,40 +84,46 @@ def stream_alerts(spark: SparkSession, folder: str, schema: T.StructType, target
     more of the same moment follow in another delivery, its later entry replaces it.  Returns all
     alerts so far: the cell, ``started_at``, ``alerted_at``, and the number and largest power of the
     detections up to then.
+
+    The state lies in ``checkpoint``, in two places taken in turn: a batch that runs again after a
+    failure still finds the state from before it.
     """
     quiet, within, fresh = (hours * HOUR for hours in (quiet_hours, within_hours, fresh_hours))
     row, col = grid_cell(10)
     rows = (read_landing(spark, folder, "parquet", schema, files_per_trigger)
             .filter(~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
-            .select(row.alias("cell_row"), col.alias("cell_col"), "received_at", "source_file", F.col("frp").cast("double"),
+            .select(row.alias("cell_row"), col.alias("cell_col"), "source_file", F.col("frp").cast("double"),
                     F.xxhash64(*DETECTION_KEY).alias("key"), F.unix_micros("received_at").alias("moment"),
                     F.unix_micros(acq_instant()).alias("acquired"))
             # repeats of older detections change nothing either, so they need not be remembered
-            .filter(F.col("moment") - F.col("acquired") <= fresh)
-            .withWatermark("received_at", DISORDER))
-
-    def update(cell: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        known, alerts = Cell(*state.get) if state.exists else Cell(), {}
-        for moment, key, acquired, frp in _first_copies(parts):
-            if key in known.seen:
-                continue
-            known.seen[key] = min(acquired + fresh, moment + MEMORY)
-            if acquired <= moment and known.arrive(moment, frp, quiet, within):
-                alerts[known.started] = (*cell, known.started, known.alerted, known.detections, known.frp_max)
-        now = state.getCurrentWatermarkMs() * 1000
-        known.seen = {key: until for key, until in known.seen.items() if until >= now}
-        state.update(known.state())
-        state.setTimeoutTimestamp(max(known.quiet_from(quiet), now) // 1000 + 1)
-        if alerts:
-            yield pd.DataFrame(list(alerts.values()), columns=[c.split()[0] for c in ALERT.split(", ")])
-
-    alerts = rows.groupBy("cell_row", "cell_col").applyInPandasWithState(
-        update, ALERT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    run_available(alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-                  .foreachBatch(batch_log(target)))
+            .filter(F.col("moment") - F.col("acquired") <= fresh))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Spark plans a stream's own session without adaptive execution, so small batches would be
+        # spread over all shuffle partitions; the rows are stored and read by the caller's session
+        _, landed_path = materialize(batch, "alert_rows")
+        landed = spark.read.parquet(landed_path)
+        before, after = (f"{checkpoint}/cells/{turn % 2}" for turn in (batch_id - 1, batch_id))
+        cells, seen = ((_stored(spark, f"{before}/{name}", schema) if batch_id else spark.createDataFrame([], schema))
+                       for name, schema in (("state", CELLS), ("seen", SEEN)))
+        newest = cells.agg(F.max("last")).first()[0]
+        horizon = 0 if newest is None else newest - DISORDER
+        arrived, arrived_path = materialize(
+            first_copies(landed.filter(F.col("moment") >= horizon)).join(seen, [*CELL, "key"], "left_anti")
+            .withColumn("until", F.least(F.col("acquired") + fresh, F.col("moment") + MEMORY)), "alert_arrivals")
+        flares, flares_path = materialize(
+            flare_ups(cells, arrived.filter("acquired <= moment"), quiet, within), "alert_flares")
+        write_batch(flares.filter("changed").select(*CELL, F.col("started").alias("started_us"), F.col("alerted").alias("alerted_us"),
+                                                    "detections", "frp_max"), batch_id, target)
+        current = F.max_by(F.struct("last", "started", "alerted", "detections", "frp_max"), "flare").alias("now")
+        (flares.groupBy(*CELL).agg(current).select(*CELL, "now.*").filter(F.col("last") + quiet >= horizon)
+         .write.mode("overwrite").parquet(f"{after}/state"))
+        (seen.unionByName(arrived.select(*seen.columns)).filter(F.col("until") >= horizon)
+         .write.mode("overwrite").parquet(f"{after}/seen"))
+        for path in (landed_path, arrived_path, flares_path):
+            remove_created(spark, path)
+
+    run_available(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))
     return current_alerts(spark, target)
 
 

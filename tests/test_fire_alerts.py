@@ -78,3 +78,14 @@ def test_no_deliveries_give_no_alerts(spark, tmp_dir):
     land_parquet(f"{tmp_dir}/in", "a.parquet", SCHEMA.empty_table())
     schema = spark.read.parquet(f"{tmp_dir}/in").schema
     assert stream_alerts(spark, f"{tmp_dir}/in", schema, f"{tmp_dir}/out", f"{tmp_dir}/ck").collect() == []
+
+
+def test_cells_long_quiet_are_forgotten(spark, tmp_dir):
+    for k, (day, lat) in enumerate(((0, 1.01), (10, 2.05), (20, 3.0), (21, 3.0))):
+        received = START + dt.timedelta(days=day)
+        row = ("viirs", "N", lat, lat, f"{received:%Y-%m-%d}", 0, 1.0, f"f{k}", received)  # made up
+        land_parquet(f"{tmp_dir}/in", f"{k}.parquet", pa.Table.from_pylist([dict(zip(SCHEMA.names, row))], schema=SCHEMA))
+    schema = spark.read.parquet(f"{tmp_dir}/in").schema
+    stream_alerts(spark, f"{tmp_dir}/in", schema, f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    for kept in ("state", "seen"):
+        assert {r.cell_row for r in spark.read.parquet(f"{tmp_dir}/ck/cells/1/{kept}").collect()} == {30}
