@@ -7,7 +7,7 @@ leaves them once it is so old that it can't matter any more.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,9 +25,43 @@ MEMORY = 30 * 24 * HOUR
 CELL = ["cell_row", "cell_col"]
 ALERT = "cell_row int, cell_col int, started_us long, alerted_us long, detections long, frp_max double"
 #: Times are microseconds.
-CELLS = "cell_row int, cell_col int, last long, started long, alerted long, detections long, frp_max double"
+CELLS = "cell_row int, cell_col int, last long, started long, alerted long, detections long, frp_max double, current boolean, changed boolean"
 SEEN = "cell_row int, cell_col int, key long, until long"
 
+#: One statement, as Spark would analyse a chain of DataFrame calls anew at each step of every batch.
+FLARE_UPS = """
+WITH events AS (
+    SELECT cell_row, cell_col, false AS new, last AS moment, 0L AS n, CAST(NULL AS double) AS frp, started, alerted, detections, frp_max
+    FROM {cells}
+    UNION ALL
+    SELECT cell_row, cell_col, true, moment, count(*), max(frp), NULL, NULL, NULL, NULL
+    FROM {arrived} GROUP BY cell_row, cell_col, moment),
+gaps AS (
+    SELECT *, new AND coalesce(moment - lag(moment) OVER cell > {quiet}, true) AS fresh, lead(moment) OVER cell IS NULL AS newest_event
+    FROM events WINDOW cell AS (PARTITION BY cell_row, cell_col ORDER BY new, moment)),
+numbered AS (
+    SELECT *, count_if(fresh) OVER (PARTITION BY cell_row, cell_col ORDER BY new, moment) AS flare FROM gaps),
+flares AS (
+    SELECT cell_row, cell_col, flare, new, moment, n, frp, detections, frp_max, newest_event,
+           first(coalesce(started, moment)) OVER so_far AS started, first(alerted) OVER so_far AS before_alert,
+           -n + sum(coalesce(detections, n)) OVER so_far AS earlier
+    FROM numbered WINDOW so_far AS (PARTITION BY cell_row, cell_col, flare ORDER BY new, moment)),
+marked AS (
+    SELECT *, new AND coalesce((before_alert IS NULL AND moment - started < {within} AND earlier < 2) OR moment = before_alert, false) AS counted
+    FROM flares),
+summed AS (
+    SELECT cell_row, cell_col, flare, max_by(moment, struct(new, moment)) AS last, min(started) AS started,
+           max(before_alert) AS before_alert, max(CASE WHEN counted THEN moment END) AS newest,
+           sum(CASE WHEN counted THEN n ELSE coalesce(detections, 0) END) AS detections,
+           max(coalesce(frp_max, CASE WHEN counted THEN frp END)) AS frp_max, bool_or(newest_event) AS current
+    FROM marked GROUP BY cell_row, cell_col, flare),
+alerts AS (
+    SELECT *, coalesce(before_alert, CASE WHEN detections > 1 THEN newest END) AS alerted FROM summed)
+SELECT cell_row, cell_col, flare, last, started, alerted, detections, frp_max, current,
+       newest IS NOT NULL AND alerted IS NOT NULL AS changed
+FROM alerts
+"""
+
 
 def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
@@ -45,31 +79,10 @@ def flare_ups(cells: DataFrame, arrived: DataFrame, quiet: int, within: int) ->
     """The flare-ups of each cell after new detections, numbered by ``flare``; 0 is the one known before.
 
     Detections of one moment count together, so a busy cell has few rows to put in order.
-    ``changed`` tells whether there is a new alert, or one of this very moment changed.
+    ``changed`` tells whether there is a new alert, or one of this very moment changed, and ``current``
+    whether the flare-up is the cell's newest.
     """
-    known = cells.select(*CELL, F.col("last").alias("moment"), F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("frp"),
-                         F.struct("started", "alerted", "detections", "frp_max").alias("held"))
-    events = known.unionByName(arrived.groupBy(*CELL, "moment").agg(F.count("*").alias("n"), F.max("frp").alias("frp")),
-                               allowMissingColumns=True)
-    order = (F.col("held").isNull(), F.col("moment"))
-    cell = Window.partitionBy(*CELL).orderBy(*order)
-    gap = F.col("moment") - F.lag("moment").over(cell)
-    fresh = F.col("held").isNull() & F.coalesce(gap > quiet, F.lit(True))
-    so_far = Window.partitionBy(*CELL, "flare").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flares = (events.withColumn("fresh", fresh.cast("int")).withColumn("flare", F.sum("fresh").over(cell))
-              .withColumn("started", F.first(F.coalesce("held.started", "moment")).over(so_far))
-              .withColumn("before_alert", F.first("held.alerted").over(so_far))
-              .withColumn("earlier", F.sum(F.coalesce("held.detections", "n")).over(so_far) - F.col("n")))
-    rising = F.col("before_alert").isNull() & (F.col("moment") - F.col("started") < within) & (F.col("earlier") < 2)
-    counted = F.col("held").isNull() & F.coalesce(rising | (F.col("moment") == F.col("before_alert")), F.lit(False))
-    return (flares.withColumn("counted", counted).groupBy(*CELL, "flare")
-            .agg(F.max_by("moment", F.struct(*order)).alias("last"), F.min("started").alias("started"),
-                 F.max("before_alert").alias("before_alert"), F.max(F.when(F.col("counted"), F.col("moment"))).alias("newest"),
-                 F.sum(F.when(F.col("counted"), F.col("n")).otherwise(F.coalesce("held.detections", F.lit(0)))).alias("detections"),
-                 F.max(F.coalesce("held.frp_max", F.when(F.col("counted"), F.col("frp")))).alias("frp_max"))
-            .withColumn("alerted", F.coalesce("before_alert", F.when(F.col("detections") > 1, F.col("newest"))))
-            .withColumn("changed", F.col("newest").isNotNull() & F.col("alerted").isNotNull())
-            .drop("before_alert", "newest"))
+    return cells.sparkSession.sql(FLARE_UPS, cells=cells, arrived=arrived, quiet=quiet, within=within)
 
 
 def stream_alerts(spark: SparkSession, folder: str, schema: T.StructType, target: str, checkpoint: str,
@@ -106,21 +119,22 @@ def stream_alerts(spark: SparkSession, folder: str, schema: T.StructType, target
         before, after = (f"{checkpoint}/cells/{turn % 2}" for turn in (batch_id - 1, batch_id))
         cells, seen = ((_stored(spark, f"{before}/{name}", schema) if batch_id else spark.createDataFrame([], schema))
                        for name, schema in (("state", CELLS), ("seen", SEEN)))
+        cells = cells.filter("current")
         newest = cells.agg(F.max("last")).first()[0]
         horizon = 0 if newest is None else newest - DISORDER
         arrived, arrived_path = materialize(
             first_copies(landed.filter(F.col("moment") >= horizon)).join(seen, [*CELL, "key"], "left_anti")
             .withColumn("until", F.least(F.col("acquired") + fresh, F.col("moment") + MEMORY)), "alert_arrivals")
-        flares, flares_path = materialize(
-            flare_ups(cells, arrived.filter("acquired <= moment"), quiet, within), "alert_flares")
-        write_batch(flares.filter("changed").select(*CELL, F.col("started").alias("started_us"), F.col("alerted").alias("alerted_us"),
-                                                    "detections", "frp_max"), batch_id, target)
-        current = F.max_by(F.struct("last", "started", "alerted", "detections", "frp_max"), "flare").alias("now")
-        (flares.groupBy(*CELL).agg(current).select(*CELL, "now.*").filter(F.col("last") + quiet >= horizon)
-         .write.mode("overwrite").parquet(f"{after}/state"))
+        # the state also holds this batch's alerts, so that the cells are put in order only once
+        (flare_ups(cells, arrived.filter("acquired <= moment"), quiet, within)
+         .filter(F.col("changed") | (F.col("current") & (F.col("last") + quiet >= horizon)))
+         .select(*cells.columns).write.mode("overwrite").parquet(f"{after}/state"))
+        write_batch(_stored(spark, f"{after}/state", CELLS).filter("changed")
+                    .select(*CELL, F.col("started").alias("started_us"), F.col("alerted").alias("alerted_us"), "detections", "frp_max"),
+                    batch_id, target)
         (seen.unionByName(arrived.select(*seen.columns)).filter(F.col("until") >= horizon)
          .write.mode("overwrite").parquet(f"{after}/seen"))
-        for path in (landed_path, arrived_path, flares_path):
+        for path in (landed_path, arrived_path):
             remove_created(spark, path)
 
     run_available(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply))

@@ -7,6 +7,8 @@ import random
 
 import pyarrow as pa
 
+from spillway.session import materialize
+from spillway.streaming import alerts
 from spillway.streaming.alerts import stream_alerts
 from tests.test_streaming import land_parquet
 
@@ -89,3 +91,18 @@ def test_cells_long_quiet_are_forgotten(spark, tmp_dir):
     stream_alerts(spark, f"{tmp_dir}/in", schema, f"{tmp_dir}/out", f"{tmp_dir}/ck")
     for kept in ("state", "seen"):
         assert {r.cell_row for r in spark.read.parquet(f"{tmp_dir}/ck/cells/1/{kept}").collect()} == {30}
+
+
+def test_cells_are_put_in_order_once_a_batch(spark, tmp_dir, monkeypatch):
+    stored = []
+
+    def record(df, name):
+        stored.append(name)
+        return materialize(df, name)
+
+    monkeypatch.setattr(alerts, "materialize", record)
+    row = ("viirs", "N", 1.01, 1.01, f"{START:%Y-%m-%d}", 0, 1.0, "f0", START)  # made up
+    land_parquet(f"{tmp_dir}/in", "0.parquet", pa.Table.from_pylist([dict(zip(SCHEMA.names, row))], schema=SCHEMA))
+    schema = spark.read.parquet(f"{tmp_dir}/in").schema
+    stream_alerts(spark, f"{tmp_dir}/in", schema, f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    assert stored == ["alert_rows", "alert_arrivals"]
