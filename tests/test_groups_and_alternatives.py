@@ -9,10 +9,11 @@ from collections import defaultdict
 import pytest
 
 from spillway.operators import similarity
-from spillway.plans import fire_spatial
+from spillway.plans import fire_spatial, meeting_text
 from spillway.plans.meeting_feed import latest_version, load_meetings
 from spillway.plans.meeting_places import meetings_cancelled_alternatives
 from spillway.plans.meeting_text import meetings_campaigns
+from spillway.session import materialize
 from tests.test_spatial_text import union_find
 
 
@@ -56,6 +57,18 @@ def test_campaign_numbers_agree_within_a_campaign(spark, small):
         assert len({(r.organizers, r.departments) for r in own}) == 1 and own[0].organizers <= len(own)
 
 
+def test_each_text_is_split_once(spark, small, monkeypatch):
+    plans = {}
+
+    def record(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return materialize(df, name)
+
+    monkeypatch.setattr(meeting_text, "materialize", record)
+    meetings_campaigns(spark, small)
+    assert plans["meeting_word_sets"].count("ArrowEvalPython") == 1
+
+
 def kilometres(a, b):
     p, q = math.radians(a.lat), math.radians(b.lat)
     h = math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(math.radians(b.lng - a.lng) / 2) ** 2
