meetings_word_counts: find a meeting's distinct words within its row

Symptom: meetings_word_counts shuffled 369 MB for 0.09 GB of meetings, most of it one row for every word of every meeting.
Evidence: the exchange by word and meeting id wrote 235 of the 369 MB, 11.8 million rows, only to count the meetings that use a word.
Fix: each meeting is one row after its latest version is chosen, so its distinct words are taken there and only counts per word are shuffled.
Effect: at 1 GB of input CPU 837 -> 444 s, shuffle 4.15 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 847 -> 218 MB; at 6 GB of input CPU 3509 -> 1836 s, shuffle 24.82 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 4.06 -> 4.06 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 541 -> 285 MB; with hot keys, at 1 GB of input CPU 808 -> 506 s, shuffle 4.14 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 847 -> 218 MB.

@@ -258,14 +258,21 @@ def meetings_organizer_activity(spark: SparkSession, tables_dir: str) -> DataFra
 
 def meetings_word_counts(spark: SparkSession, tables_dir: str, k: int = 100,
                          min_length: int = 3) -> DataFrame:
-    """The ``k`` most frequent words of titles and descriptions, with meetings using them."""
+    """The ``k`` most frequent words of titles and descriptions, with meetings using them.
+
+    Each meeting is one row, so its distinct words are found within that row.  Only counts per
+    word are shuffled, never pairs of word and meeting.
+    """
     latest = latest_meetings(spark, tables_dir, extra=("body",))
-    tokens = latest.select(
-        "id", F.explode(F.concat(F.coalesce(words(F.col("title"), min_length), F.array()),
-                                 F.coalesce(words(F.col("body"), min_length), F.array()))).alias("word"))
+    texts = latest.select(
+        "id", F.concat(F.coalesce(words(F.col("title"), min_length), F.array()),
+                       F.coalesce(words(F.col("body"), min_length), F.array())).alias("all_words"))
+    # list 0 has every word of a meeting, list 1 each of them once
+    lists = texts.select("id", F.posexplode(F.array("all_words", F.array_distinct("all_words"))).alias("list", "words"))
+    tokens = lists.select("id", "list", F.explode("words").alias("word"))
     counts = (tokens.groupBy("word")
-              .agg(F.count(F.lit(1)).alias("occurrences"),
-                   F.count_distinct("id").alias("meetings")))
+              .agg(F.count_if(F.col("list") == 0).alias("occurrences"),
+                   F.count_if((F.col("list") == 1) & F.col("id").isNotNull()).alias("meetings")))
     return top_k_with_position(counts, [F.col("occurrences").desc(), F.col("word").asc()], k)
 
 

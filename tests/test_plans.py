@@ -122,6 +122,27 @@ def test_word_counts_match_python(spark, tables):
     assert got == [(w, occ[w], len(ids[w]), i + 1) for i, w in enumerate(want)]
 
 
+def test_word_counts_with_missing_ids_texts_and_repeats(spark, small, tmp_dir):
+    # made-up meetings: (id, title, body, updatedAt)
+    rows = [("a", "Repas repas", "un REPAS partag\u00e9, partage\u0301", "2026-01-02 00:00:00"),
+            ("a", "Ancien titre", "ancien texte", "2026-01-01 00:00:00"),  # an older version
+            ("b", "Repas", None, None), ("b", "Repas", None, None),  # exported twice
+            (None, None, "repas sans id", None), (None, "Zoo", "repas sans id", None),  # no id: uses count, meetings don't
+            ("c", None, None, None), ("d", "", "- ? -", None)]
+    schema = spark.read.parquet(os.path.join(small, "meetings.parquet")).schema
+    given = [{"id": i, "title": t, "body": b, "updatedAt": u} for i, t, b, u in rows]
+    table = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in given], schema)
+    table.write.parquet(os.path.join(tmp_dir, "meetings.parquet"))
+    got = [tuple(r) for r in meetings.meetings_word_counts(spark, tmp_dir).collect()]
+    assert got == [("repas", 5, 2, 1), ("partag\u00e9", 2, 1, 2), ("sans", 1, 0, 3), ("zoo", 1, 0, 4)]
+
+
+def test_word_counts_never_shuffle_pairs_of_word_and_meeting(spark, small):
+    plan = physical_plan(meetings.meetings_word_counts(spark, small))
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert [re.sub(r"#\d+", "", k) for k in keys] == ["word", "id"]
+
+
 def test_near_duplicates_against_brute_force(spark, small):
     got = {(r.id_a, r.id_b): r for r in meeting_text.meetings_near_duplicates(spark, small).collect()}
     latest = meetings.latest_meetings(spark, small, extra=("body",)).select("id", "authorId", "body").collect()
