@@ -52,15 +52,17 @@ def ingest_fire_landing(spark: SparkSession, viirs_folder: str, modis_folder: st
 
 def _event_rows(spark: SparkSession, viirs_folder: str, modis_folder: str, schema_viirs: T.StructType,
                 schema_modis: T.StructType, files_per_trigger: int) -> DataFrame:
-    """Normalised delivery rows of both feeds with ``feed`` and UTC ``event_time``."""
+    """Normalised delivery rows of both feeds with ``feed`` and UTC ``event_time`` (NULL if unreadable).
+
+    Rows without a time are left to the jobs: a filter here would have every time parsed twice.
+    """
     parts = []
     for feed, folder, schema in (("viirs", viirs_folder, schema_viirs),
                                  ("modis", modis_folder, schema_modis)):
         raw = read_landing(spark, folder, "parquet", schema, files_per_trigger)
         parts.append(_normalize(raw, feed).withColumn("feed", F.lit(feed)))
     rows = parts[0].unionByName(parts[1])
-    return (rows.withColumn("event_time", parse_utc_timestamp(F.col("acq_datetime")))
-            .filter(F.col("event_time").isNotNull()))
+    return rows.withColumn("event_time", parse_utc_timestamp(F.col("acq_datetime")))
 
 
 def stream_hourly_counts(spark: SparkSession, viirs_folder: str, modis_folder: str,
@@ -95,19 +97,26 @@ def stream_sliding_frp(spark: SparkSession, viirs_folder: str, modis_folder: str
     """Rows, power sum and maximum per feed in six-hour windows sliding every hour.
 
     No row is dropped as late: a watermark would follow the newest date, which may be wrong and
-    far ahead.  The state is a few numbers per feed and window.
+    far ahead.  The state and the log hold a few numbers per feed and hour, so a row is counted
+    once; the windows are put together from their six hours when the log is read.
     """
     rows = _event_rows(spark, viirs_folder, modis_folder, schema_viirs, schema_modis,
                        files_per_trigger)
-    sums = (rows.groupBy("feed", F.window("event_time", "6 hours", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("frp").alias("frp_sum"),
-                 F.max("frp").alias("frp_max"))
-            .select("feed", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "rows", "frp_sum", "frp_max"))
-    writer = (sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    event_us = F.unix_micros("event_time")
+    hour_start = F.timestamp_micros(event_us - F.pmod(event_us, F.lit(HOUR_US)))
+    hours = (rows.groupBy("feed", hour_start.alias("window_start"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.sum("frp").alias("frp_sum"),
+                  F.max("frp").alias("frp_max")))
+    writer = (hours.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(batch_log(target)))
     run_available(writer)
-    return current_windows(spark, target)
+    # an hour lies in the windows that its start lies in; rows without a time lie in none
+    return (current_windows(spark, target)
+            .groupBy("feed", F.window("window_start", "6 hours", "1 hour").alias("w"))
+            .agg(F.sum("rows").alias("rows"), F.sum("frp_sum").alias("frp_sum"),
+                 F.max("frp_max").alias("frp_max"))
+            .select("feed", F.col("w.start").alias("window_start"),
+                    F.col("w.end").alias("window_end"), "rows", "frp_sum", "frp_max"))
 
 
 def current_windows(spark: SparkSession, target: str) -> DataFrame:

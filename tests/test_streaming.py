@@ -128,6 +128,29 @@ def test_a_date_far_ahead_makes_no_other_row_late(spark, tmp_dir):
     assert sorted(r.session_start.year for r in sessions.collect()) == [2026, 2026, 2026, 2099]
 
 
+def test_sliding_windows_from_totals_counted_once_an_hour(spark, tmp_dir):
+    viirs, modis = f"{tmp_dir}/viirs", f"{tmp_dir}/modis"
+    received = dt.datetime(2026, 7, 2, tzinfo=UTC)
+    land_parquet(viirs, "a.parquet", fire_table([
+        row(1.0, "2026-07-01", 1015, "a", received, frp=2.0), row(1.0, "2026-07-01", 1015, "a", received, frp=2.0),
+        row(2.0, "1969-12-31", 2359, "a", received, frp=None),
+        row(3.0, "soon", 1015, "a", received), row(3.0, None, None, "a", received)]))  # no readable time
+    land_parquet(modis, "m.parquet", modis_table([]))
+    schemas = spark.read.parquet(viirs).schema, spark.read.parquet(modis).schema
+    stream_sliding_frp(spark, viirs, modis, *schemas, f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    assert spark.read.parquet(f"{tmp_dir}/out").filter("window_start IS NOT NULL").count() == 2
+    land_parquet(viirs, "b.parquet", fire_table([row(4.0, "2026-07-01", 1059, "b", received, frp=1.0),
+                                                 row(4.0, "2026-07-01", 1500, "b", received, frp=7.0)]))
+    sliding = stream_sliding_frp(spark, viirs, modis, *schemas, f"{tmp_dir}/out", f"{tmp_dir}/ck")
+    got = {r.window_start: tuple(r) for r in sliding.collect()}
+    hour, six = dt.timedelta(hours=1), dt.timedelta(hours=6)
+    starts = [dt.datetime(2026, 7, 1, 5) + i * hour for i in range(11)]
+    totals = [(3, 5.0, 2.0)] * 5 + [(4, 12.0, 7.0)] + [(1, 7.0, 7.0)] * 5
+    starts += [dt.datetime(1969, 12, 31, 18) + i * hour for i in range(6)]
+    totals += [(1, None, None)] * 6
+    assert got == {t: ("viirs", t, t + six, *v) for t, v in zip(starts, totals, strict=True)}
+
+
 def test_stream_dedup_emits_first_arrival_once_across_restarts(spark, tmp_dir):
     viirs, modis = f"{tmp_dir}/viirs", f"{tmp_dir}/modis"
     t0 = dt.datetime(2026, 7, 2, 3, tzinfo=UTC)
